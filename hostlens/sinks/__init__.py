@@ -1,0 +1 @@
+"""Writers for the jobs' outputs: documents, line-protocol points."""
