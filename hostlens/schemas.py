@@ -113,6 +113,11 @@ HOST_RECORD_SCHEMA = T.StructType(
 # Fleet snapshot: every host record of one tick.
 SNAPSHOT_SCHEMA = T.StructType([T.StructField("MetricList", T.ArrayType(HOST_RECORD_SCHEMA))])
 
+# One encoded fleet snapshot per tick, as the collector stores it.
+SNAPSHOT_ROW_SCHEMA = T.StructType(
+    [T.StructField("eval_ts", T.TimestampType()), T.StructField("snapshot", T.StringType())]
+)
+
 # Flat utilization row, in output order.
 UTILIZATION_SCHEMA = T.StructType(
     [

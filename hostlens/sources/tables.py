@@ -21,6 +21,16 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def stream_path(root: str, name: str) -> str:
+    """Path of one table for a file stream source.
+
+    A file stream lists a directory or a glob. Wrapping the table name in a
+    one-alternative glob (`{name.parquet}`) lets a table stored as a single
+    file or as a folder of part files be streamed alike.
+    """
+    return os.path.join(root, "{" + f"{name}.parquet" + "}")
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
     """Scan one table with its declared schema (no inference)."""
     return spark.read.schema(schema).parquet(table_path(root, name))
