@@ -76,7 +76,7 @@ def http_transport(scheme: str = "http", timeout_s: float = 10.0) -> Transport:
 def query_text(name: str = "query_name") -> F.Column:
     """The PromQL text of a query name column (null for an unknown name)."""
     pairs = [x for k, v in QUERIES.items() for x in (F.lit(k), F.lit(v))]
-    return F.create_map(*pairs).getItem(F.col(name))
+    return F.element_at(F.create_map(*pairs), F.col(name))
 
 
 def requests_at(schedule: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def fetch_responses(
             for i in range(len(pdf)):
                 extra = {c: pdf[c].iloc[i] for c in extra_cols}
                 code, text = transport(pdf["endpoint"].iloc[i], pdf["query"].iloc[i], ticks.iloc[i].timestamp(), extra)
-                fetched.append(pd.Timestamp(time.time(), unit="s", tz="UTC"))
+                fetched.append(pd.Timestamp(time.time_ns() // 1000, unit="us", tz="UTC"))
                 status.append(code)
                 body.append(text)
             pdf = pdf.copy()
