@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostlens.functions import epoch_seconds, is_finite, label, series_key
-from hostlens.operators.metrics import cpu_from_rates, mem_total_from_latest, memory_from_latest
-from hostlens.operators.series import latest_from_frames, rates_from_frames
-from hostlens.schemas import HOST_RECORD_SCHEMA, READINGS
+from hostlens.functions import ceil_whole, epoch_seconds, is_finite, label, series_key
+from hostlens.operators.series import frame_tick, irate
+from hostlens.schemas import CPU_METRIC, HOST_RECORD_SCHEMA, INFO_METRIC, MEM_TOTAL, MEMORY_GAUGES, READINGS
 
 RECORD_FIELDS = [f.name for f in HOST_RECORD_SCHEMA.fields]
 
@@ -83,55 +82,117 @@ def assemble_hosts(base: DataFrame, vectors: dict[str, DataFrame], keys: tuple[s
     )
 
 
-def _instance_rank(instance: Column) -> Column:
-    return F.array(F.struct(F.lit("instance").alias("key"), instance.alias("value")))
+def hosts_from_frames(frames: DataFrame) -> DataFrame:
+    """Host records per tick from the shared per-series frames, in one pass.
+
+    Each frame goes to its (tick, instance) group. Counter frames add their
+    rate to fixed-size sums, so the partial aggregate collapses a host with
+    thousands of CPU series before the shuffle. Gauge and info frames are
+    collected: a group holds only the few memory and info series of one
+    host. Array functions on each group then do the memory arithmetic, the
+    node-name lookup and the choice among several label sets, and one record
+    is generated per complete memory label set.
+
+    The result equals joining the six named metrics on instance and tick,
+    driven by used-memory percent: a record needs a complete set of five
+    memory gauges and exactly one info series; where an instance has several
+    label sets of a reading, the greatest label set wins; CPU readings are
+    null for instances without counter rates (for example another job).
+    Every reading is stamped with the tick. One shuffle follows the frames,
+    and no branch of the plan reads them twice.
+    """
+    labels = F.map_from_entries("series")
+    is_cpu = F.col("metric") == F.lit(CPU_METRIC)
+    idle = labels.getItem("mode") == F.lit("idle")
+    rate = F.when(is_cpu, irate("points"))
+    gauge = F.when(~is_cpu & F.col("last").isNotNull(), F.struct("metric", "series", F.col("last.value").alias("value")))
+    per_host = frames.groupBy(frame_tick().alias("eval_ts"), label(labels, "instance").alias("instance")).agg(
+        F.sum(rate).alias("rate_sum"),
+        F.avg(F.when(idle, rate)).alias("idle_mean"),
+        F.collect_list(gauge).alias("gauges"),
+    )
+    memory = per_host.select(
+        "eval_ts",
+        "rate_sum",
+        "idle_mean",
+        _memory_records(F.col("gauges")).alias("records"),
+        _greatest_set(F.col("gauges"), MEM_TOTAL).alias("total"),
+    )
+    cores = ceil_whole("rate_sum")
+    busy = F.lit(100.0) - F.col("idle_mean") * F.lit(100.0)
+    value = {
+        "CpuAllocated": cores,
+        "CpuUsed": busy,
+        "CpuUsedMilli": busy * cores * F.lit(10.0),
+        "MemoryAllocated": F.col("total.value"),
+        "MemoryUsed": F.array_max(F.transform("records", lambda r: F.struct(r["rank"], r["percent"])))["percent"],
+        "MemoryUsedBytes": F.array_max(F.transform("records", lambda r: F.struct(r["rank"], r["bytes"])))["bytes"],
+    }
+    with_readings = memory.select(
+        "eval_ts",
+        "records",
+        *[reading(F.col("eval_ts"), value[f], prefix).alias(f) for f, prefix, _ in READINGS],
+    )
+    return with_readings.select("eval_ts", F.explode("records").alias("r"), *[f for f, _, _ in READINGS]).select(
+        "eval_ts",
+        F.col("r.Instance").alias("Instance"),
+        F.col("r.NodeName").alias("NodeName"),
+        *[F.col(f).cast(HOST_RECORD_SCHEMA[f].dataType).alias(f) for f, _, _ in READINGS],
+    )
 
 
-def hosts_from_frames(frames: DataFrame) -> DataFrame:
-    """Host records per tick from the shared per-series frames.
+def _greatest_set(gauges: Column, metric: str) -> Column:
+    """The (rank, value) of the greatest label set of one metric in a group."""
+    of_metric = F.filter(gauges, lambda x: x["metric"] == F.lit(metric))
+    return F.array_max(
+        F.transform(
+            of_metric,
+            lambda x: F.struct(series_key(F.map_from_entries(x["series"])).alias("rank"), x["value"].alias("value")),
+        )
+    )
+
+
+def _memory_records(gauges: Column) -> Column:
+    """Used memory per complete memory label set of one (tick, instance) group.
 
-    One record per memory label set with a single info series; CPU readings
-    are null for instances without counter rates (for example another job).
-    Every reading is stamped with the tick.
+    Used = MemTotal - (Buffers + Cached + MemFree + Slab) over the label set's
+    newest gauges. The node name of the instance's info series is copied onto
+    the labels and both figures are multiplied by its value; with no info
+    series, or several, the group has no records.
     """
-    cpu = cpu_from_rates(rates_from_frames(frames))
-    latest = latest_from_frames(frames)
-    mem = memory_from_latest(latest)
-    total = mem_total_from_latest(latest)
-
-    def cpu_vec(col: str) -> DataFrame:
-        v = cpu.where(F.col(col).isNotNull()) if col != "cores" else cpu
-        return v.select(
-            "eval_ts",
-            "instance",
-            _instance_rank(F.col("instance")).alias("rank"),
-            F.col("eval_ts").alias("at"),
-            F.col(col).alias("value"),
+    info = F.filter(gauges, lambda x: x["metric"] == F.lit(INFO_METRIC))
+    single = F.get(info, 0)
+    nodename = F.map_from_entries(single["series"]).getItem("nodename")
+    info_value = single["value"]
+    mem = F.filter(gauges, lambda x: x["metric"].isin(MEMORY_GAUGES))
+    label_sets = F.array_distinct(F.transform(mem, lambda x: x["series"]))
+
+    def gauge(s: Column, name: str) -> Column:
+        return F.get(F.filter(mem, lambda x: (x["series"] == s) & (x["metric"] == F.lit(name))), 0)
+
+    def one_set(s: Column) -> Column:
+        found = [gauge(s, g) for g in MEMORY_GAUGES]
+        total, buffers, cached, free, slab = (f["value"] for f in found)
+        complete = found[0].isNotNull()
+        for f in found[1:]:
+            complete = complete & f.isNotNull()
+        used = total - (buffers + cached + free + slab)
+        kept = F.map_filter(F.map_from_entries(s), lambda k, v: k != F.lit("nodename"))
+        named = F.when(nodename.isNotNull(), F.map_concat(kept, F.create_map(F.lit("nodename"), nodename))).otherwise(
+            kept
         )
-
-    def mem_vec(df: DataFrame, col: str) -> DataFrame:
-        return df.select(
-            "eval_ts",
-            label("labels", "instance").alias("instance"),
-            series_key("labels").alias("rank"),
-            F.col("eval_ts").alias("at"),
-            F.col(col).alias("value"),
+        named = F.map_from_entries(F.array_sort(F.map_entries(named)))
+        return F.struct(
+            complete.alias("complete"),
+            series_key(named).alias("rank"),
+            label(named, "instance").alias("Instance"),
+            label(named, "nodename").alias("NodeName"),
+            (F.try_divide(used, total) * F.lit(100.0) * info_value).alias("percent"),
+            (used * info_value).alias("bytes"),
         )
 
-    base = mem.select(
-        "eval_ts",
-        label("labels", "instance").alias("Instance"),
-        label("labels", "nodename").alias("NodeName"),
-    )
-    vectors = {
-        "CpuAllocated": cpu_vec("cores"),
-        "CpuUsed": cpu_vec("busy"),
-        "CpuUsedMilli": cpu_vec("milli"),
-        "MemoryAllocated": mem_vec(total, "value"),
-        "MemoryUsed": mem_vec(mem, "percent"),
-        "MemoryUsedBytes": mem_vec(mem, "bytes"),
-    }
-    return assemble_hosts(base, vectors)
+    sets = F.transform(label_sets, one_set)
+    return F.filter(sets, lambda r: r["complete"] & (F.size(info) == F.lit(1)))
 
 
 def record(prefix_cols: list[str] | None = None) -> Column:

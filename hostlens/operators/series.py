@@ -131,19 +131,22 @@ def rates_from_frames(frames: DataFrame) -> DataFrame:
     is a counter reset and the rate is v2 / dt; NaN inputs give NaN; a frame
     with fewer than two times gives no row.
     """
-    pts = F.sort_array(F.col("points"), asc=False)
+    return (
+        frames.where(F.col("metric") == F.lit(CPU_METRIC))
+        .select(frame_tick().alias("eval_ts"), "series", irate("points").alias("rate"))
+        .where(F.col("rate").isNotNull())
+    )
+
+
+def irate(points: str = "points") -> Column:
+    """`irate` of one frame's (ts, value) points; null with fewer than two times."""
+    pts = F.sort_array(F.col(points), asc=False)
     last = F.get(pts, 0)
     prev = F.get(F.filter(pts, lambda p: p["ts"] < last["ts"]), 0)
     dt = (F.unix_micros(last["ts"]) - F.unix_micros(prev["ts"])) / F.lit(float(SECOND_US))
     v2, v1 = last["value"], prev["value"]
     reset = (v2 < v1) & ~F.isnan(v1) & ~F.isnan(v2)
-    rate = F.when(reset, v2 / dt).otherwise((v2 - v1) / dt)
-    return (
-        frames.where(F.col("metric") == F.lit(CPU_METRIC))
-        .select(frame_tick().alias("eval_ts"), "series", prev.alias("prev"), rate.alias("rate"))
-        .where(F.col("prev").isNotNull())
-        .select("eval_ts", "series", "rate")
-    )
+    return F.when(prev.isNotNull(), F.when(reset, v2 / dt).otherwise((v2 - v1) / dt))
 
 
 def instant_rate(samples: DataFrame, job: str = "prometheus", width_s: int = RATE_WIDTH_S) -> DataFrame:
