@@ -19,7 +19,7 @@ from hostlens.operators import metrics as mt
 from hostlens.operators import responses as rs
 from hostlens.operators import series as sr
 from hostlens.plans import consumer, utilization
-from hostlens.schemas import CPU_METRIC, MESSAGE_KEY, MESSAGE_SCHEMA, MEMORY_GAUGES, RESPONSE_TABLE_SCHEMA
+from hostlens.schemas import CPU_METRIC, INFO_METRIC, MESSAGE_KEY, MESSAGE_SCHEMA, MEMORY_GAUGES, RESPONSE_TABLE_SCHEMA
 from hostlens.sinks.documents import read_documents, write_documents
 from hostlens.sinks.points import read_points
 from hostlens.sources.samples import ingest_samples, read_sample_store, read_samples
@@ -91,8 +91,14 @@ def combine_vectors_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attach_labels_job(spark: SparkSession, root: str) -> DataFrame:
-    """Used memory bytes with the node name of the host's info series."""
-    return mt.memory_used_bytes(_samples(spark, root))
+    """Used memory bytes with the node name of the host's info series.
+
+    Built from the explicit operators: the per-label-set pivot, the info
+    aggregate per instance and the many-to-one join.
+    """
+    frames = sr.series_frames(_samples(spark, root), gauges=MEMORY_GAUGES + [INFO_METRIC], include_cpu=False)
+    used = mt.memory_from_latest(sr.latest_from_frames(frames))
+    return used.select("eval_ts", "labels", F.col("bytes").alias("value"))
 
 
 # ---- named metrics -----------------------------------------------------------

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostlens.functions import ceil_whole, epoch_seconds, is_finite, label, series_key
+from hostlens.operators.metrics import gauge_entry, memory_records
 from hostlens.operators.series import frame_tick, irate
-from hostlens.schemas import CPU_METRIC, HOST_RECORD_SCHEMA, INFO_METRIC, MEM_TOTAL, MEMORY_GAUGES, READINGS
+from hostlens.schemas import CPU_METRIC, HOST_RECORD_SCHEMA, MEM_TOTAL, READINGS
 
 RECORD_FIELDS = [f.name for f in HOST_RECORD_SCHEMA.fields]
 
@@ -40,48 +41,6 @@ def to_readings(vector: DataFrame, field: str = "MemoryUsed", at: str = "respons
     )
 
 
-def assemble_hosts(base: DataFrame, vectors: dict[str, DataFrame], keys: tuple[str, ...] = ("eval_ts",)) -> DataFrame:
-    """Left-join the six readings onto the host rows of `base`.
-
-    `base` has `keys`, `Instance`, `NodeName` and any other columns to keep.
-    `vectors[field]` has `keys`, `instance`, `rank`, `at` and `value`; where an
-    instance has several rows the greatest `rank` wins. The six vectors are
-    stacked and reduced by one aggregate per (keys, instance), so the join
-    with `base` never multiplies host rows and costs a single shuffle.
-    """
-    stacked = None
-    for field, df in vectors.items():
-        part = df.select(
-            *keys,
-            "instance",
-            F.lit(field).alias("field"),
-            F.struct("rank", "at", "value").alias("r"),
-        )
-        stacked = part if stacked is None else stacked.unionByName(part)
-    picked = stacked.groupBy(*keys, "instance").agg(
-        *[F.max(F.when(F.col("field") == F.lit(f), F.col("r"))).alias(f"_{f}") for f in vectors]
-    )
-    readings = {
-        field: reading(F.col(f"_{field}.at"), F.col(f"_{field}.value"), prefix)
-        for field, prefix, _ in READINGS
-        if field in vectors
-    }
-    for field, _, _ in READINGS:
-        if field not in readings:
-            readings[field] = F.lit(None).cast(HOST_RECORD_SCHEMA[field].dataType)
-    joined = base.join(
-        picked.withColumnRenamed("instance", "Instance"), [*keys, "Instance"], "left"
-    )
-    others = [c for c in base.columns if c not in (*keys, "Instance", "NodeName")]
-    return joined.select(
-        *keys,
-        *others,
-        "Instance",
-        "NodeName",
-        *[readings[f].cast(HOST_RECORD_SCHEMA[f].dataType).alias(f) for f, _, _ in READINGS],
-    )
-
-
 def hosts_from_frames(frames: DataFrame) -> DataFrame:
     """Host records per tick from the shared per-series frames, in one pass.
 
@@ -105,17 +64,16 @@ def hosts_from_frames(frames: DataFrame) -> DataFrame:
     is_cpu = F.col("metric") == F.lit(CPU_METRIC)
     idle = labels.getItem("mode") == F.lit("idle")
     rate = F.when(is_cpu, irate("points"))
-    gauge = F.when(~is_cpu & F.col("last").isNotNull(), F.struct("metric", "series", F.col("last.value").alias("value")))
     per_host = frames.groupBy(frame_tick().alias("eval_ts"), label(labels, "instance").alias("instance")).agg(
         F.sum(rate).alias("rate_sum"),
         F.avg(F.when(idle, rate)).alias("idle_mean"),
-        F.collect_list(gauge).alias("gauges"),
+        F.collect_list(F.when(~is_cpu, gauge_entry())).alias("gauges"),
     )
     memory = per_host.select(
         "eval_ts",
         "rate_sum",
         "idle_mean",
-        _memory_records(F.col("gauges")).alias("records"),
+        memory_records(F.col("gauges")).alias("records"),
         _greatest_set(F.col("gauges"), MEM_TOTAL).alias("total"),
     )
     cores = ceil_whole("rate_sum")
@@ -152,49 +110,6 @@ def _greatest_set(gauges: Column, metric: str) -> Column:
     )
 
 
-def _memory_records(gauges: Column) -> Column:
-    """Used memory per complete memory label set of one (tick, instance) group.
-
-    Used = MemTotal - (Buffers + Cached + MemFree + Slab) over the label set's
-    newest gauges. The node name of the instance's info series is copied onto
-    the labels and both figures are multiplied by its value; with no info
-    series, or several, the group has no records.
-    """
-    info = F.filter(gauges, lambda x: x["metric"] == F.lit(INFO_METRIC))
-    single = F.get(info, 0)
-    nodename = F.map_from_entries(single["series"]).getItem("nodename")
-    info_value = single["value"]
-    mem = F.filter(gauges, lambda x: x["metric"].isin(MEMORY_GAUGES))
-    label_sets = F.array_distinct(F.transform(mem, lambda x: x["series"]))
-
-    def gauge(s: Column, name: str) -> Column:
-        return F.get(F.filter(mem, lambda x: (x["series"] == s) & (x["metric"] == F.lit(name))), 0)
-
-    def one_set(s: Column) -> Column:
-        found = [gauge(s, g) for g in MEMORY_GAUGES]
-        total, buffers, cached, free, slab = (f["value"] for f in found)
-        complete = found[0].isNotNull()
-        for f in found[1:]:
-            complete = complete & f.isNotNull()
-        used = total - (buffers + cached + free + slab)
-        kept = F.map_filter(F.map_from_entries(s), lambda k, v: k != F.lit("nodename"))
-        named = F.when(nodename.isNotNull(), F.map_concat(kept, F.create_map(F.lit("nodename"), nodename))).otherwise(
-            kept
-        )
-        named = F.map_from_entries(F.array_sort(F.map_entries(named)))
-        return F.struct(
-            complete.alias("complete"),
-            series_key(named).alias("rank"),
-            label(named, "instance").alias("Instance"),
-            label(named, "nodename").alias("NodeName"),
-            (F.try_divide(used, total) * F.lit(100.0) * info_value).alias("percent"),
-            (used * info_value).alias("bytes"),
-        )
-
-    sets = F.transform(label_sets, one_set)
-    return F.filter(sets, lambda r: r["complete"] & (F.size(info) == F.lit(1)))
-
-
 def record(prefix_cols: list[str] | None = None) -> Column:
     """The host record struct, optionally led by extra sort columns."""
     return F.struct(*[F.col(c) for c in RECORD_FIELDS])

@@ -15,20 +15,20 @@ computing several metrics scans and shuffles the samples only once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.functions import ceil_whole, label
+from hostlens.functions import ceil_whole, label, series_key
 from hostlens.operators.series import (
     attach_labels,
+    frame_tick,
     info_by_instance,
     latest_at_ticks,
-    latest_from_frames,
     rates_from_frames,
     series_frames,
     used_memory,
 )
-from hostlens.schemas import INFO_METRIC, MEM_TOTAL, MEMORY_GAUGES
+from hostlens.schemas import CPU_METRIC, INFO_METRIC, MEM_TOTAL, MEMORY_GAUGES
 
 
 def cpu_from_rates(rates: DataFrame) -> DataFrame:
@@ -71,12 +71,89 @@ def memory_from_latest(latest: DataFrame) -> DataFrame:
     return attach_labels(used, info_by_instance(latest), values=("percent", "bytes"))
 
 
+def gauge_entry() -> Column:
+    """A gauge or info frame's newest value as (metric, series, value); null if none."""
+    return F.when(F.col("last").isNotNull(), F.struct("metric", "series", F.col("last.value").alias("value")))
+
+
+def gauges_by_instance(frames: DataFrame) -> DataFrame:
+    """The gauge and info entries of each (tick, instance), as one short list.
+
+    A list holds the five memory gauges and the info series of one host's
+    label sets, so it stays small however large the fleet or the history.
+    """
+    labels = F.map_from_entries("series")
+    entries = frames.where(F.col("metric") != F.lit(CPU_METRIC))
+    return entries.groupBy(frame_tick().alias("eval_ts"), label(labels, "instance").alias("instance")).agg(
+        F.collect_list(gauge_entry()).alias("gauges")
+    )
+
+
 def mem_total_from_latest(latest: DataFrame) -> DataFrame:
     return latest.where(F.col("metric") == F.lit(MEM_TOTAL)).select(
         "eval_ts", F.map_from_entries("series").alias("labels"), "value"
     )
 
 
+def memory_records(gauges: Column) -> Column:
+    """Used memory per complete memory label set of one (tick, instance) group.
+
+    Used = MemTotal - (Buffers + Cached + MemFree + Slab) over the label set's
+    newest gauges. The node name of the instance's info series is copied onto
+    the labels and both figures are multiplied by its value; with no info
+    series, or several, the group has no records. `gauges` is the list of
+    `gauge_entry` structs of the group. Each record holds the labels with the
+    node name, their sorted pairs as `rank`, Instance, NodeName, percent and
+    bytes.
+    """
+    info = F.filter(gauges, lambda x: x["metric"] == F.lit(INFO_METRIC))
+    single = F.get(info, 0)
+    nodename = F.map_from_entries(single["series"]).getItem("nodename")
+    info_value = single["value"]
+    mem = F.filter(gauges, lambda x: x["metric"].isin(MEMORY_GAUGES))
+    label_sets = F.array_distinct(F.transform(mem, lambda x: x["series"]))
+
+    def gauge(s: Column, name: str) -> Column:
+        return F.get(F.filter(mem, lambda x: (x["series"] == s) & (x["metric"] == F.lit(name))), 0)
+
+    def one_set(s: Column) -> Column:
+        found = [gauge(s, g) for g in MEMORY_GAUGES]
+        total, buffers, cached, free, slab = (f["value"] for f in found)
+        complete = found[0].isNotNull()
+        for f in found[1:]:
+            complete = complete & f.isNotNull()
+        used = total - (buffers + cached + free + slab)
+        kept = F.map_filter(F.map_from_entries(s), lambda k, v: k != F.lit("nodename"))
+        named = F.when(nodename.isNotNull(), F.map_concat(kept, F.create_map(F.lit("nodename"), nodename))).otherwise(
+            kept
+        )
+        named = F.map_from_entries(F.array_sort(F.map_entries(named)))
+        return F.struct(
+            complete.alias("complete"),
+            named.alias("labels"),
+            series_key(named).alias("rank"),
+            label(named, "instance").alias("Instance"),
+            label(named, "nodename").alias("NodeName"),
+            (F.try_divide(used, total) * F.lit(100.0) * info_value).alias("percent"),
+            (used * info_value).alias("bytes"),
+        )
+
+    sets = F.transform(label_sets, one_set)
+    return F.filter(sets, lambda r: r["complete"] & (F.size(info) == F.lit(1)))
+
+def memory_by_instance(frames: DataFrame) -> DataFrame:
+    """Used memory percent and bytes per memory label set and tick, in one pass.
+
+    The same figures as `memory_from_latest`, computed from one aggregate per
+    (tick, instance) in place of a pivot, an info aggregate and a join.
+    Columns: eval_ts, labels, percent, bytes.
+    """
+    grouped = gauges_by_instance(frames)
+    return grouped.select("eval_ts", F.explode(memory_records(F.col("gauges"))).alias("r")).select(
+        "eval_ts", F.col("r.labels").alias("labels"), F.col("r.percent").alias("percent"), F.col("r.bytes").alias("bytes")
+    )
+
+
 def _cpu(samples: DataFrame, job: str) -> DataFrame:
     return cpu_from_rates(rates_from_frames(series_frames(samples, job=job, gauges=[])))
 
@@ -112,7 +189,7 @@ def memory_allocated(samples: DataFrame) -> DataFrame:
 
 def _memory(samples: DataFrame) -> DataFrame:
     frames = series_frames(samples, gauges=MEMORY_GAUGES + [INFO_METRIC], include_cpu=False)
-    return memory_from_latest(latest_from_frames(frames))
+    return memory_by_instance(frames)
 
 
 def memory_used_percent(samples: DataFrame) -> DataFrame:
