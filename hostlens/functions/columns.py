@@ -31,8 +31,11 @@ def series_key(labels: ColumnOrName) -> Column:
     A map cannot be grouped or joined on; this array of (key, value) structs
     identifies a series exactly and can.
     """
-    kept = F.map_filter(_col(labels), lambda k, v: v.isNotNull() & (v != F.lit("")))
-    return F.array_sort(F.map_entries(kept))
+    m = _col(labels)
+    # Null when a value is null and none is empty: take the filtering branch then too.
+    may_hold_empty = F.coalesce(F.array_contains(F.map_values(m), F.lit("")), F.lit(True))
+    kept = F.map_filter(m, lambda k, v: v.isNotNull() & (v != F.lit("")))
+    return F.sort_array(F.map_entries(F.when(may_hold_empty, kept).otherwise(m)))
 
 
 def clean_labels(labels: ColumnOrName) -> Column:

@@ -77,13 +77,10 @@ def trailing_range(
 
 
 def _framed(df: DataFrame, width_s: int, every_s: int, offset_s: int) -> DataFrame:
-    return df.select(
-        tick_frame(width_s, every_s, offset_s).alias("frame"),
-        "metric",
-        series_key("labels").alias("series"),
-        "ts",
-        "value",
-    )
+    # The series key is computed once per sample, before the window copies
+    # each sample into every frame that holds it.
+    keyed = df.select("metric", series_key("labels").alias("series"), "ts", "value")
+    return keyed.select(tick_frame(width_s, every_s, offset_s).alias("frame"), "metric", "series", "ts", "value")
 
 
 def series_frames(
