@@ -41,6 +41,13 @@ def _messages(spark: SparkSession, root: str) -> DataFrame:
 # ---- samples: selection, frames, rates, as-of lookups -----------------------
 
 
+def _saved(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Append rows as documents to a new Parquet folder and read back what it holds."""
+    folder = scratch_dir(spark, name)
+    write_documents(rows, folder, fmt="parquet")
+    return read_documents(spark, folder, fmt="parquet")
+
+
 def read_samples_job(spark: SparkSession, root: str) -> DataFrame:
     """Every sample row with the declared schema."""
     return _samples(spark, root)
@@ -148,7 +155,8 @@ def build_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def host_utilization_job(spark: SparkSession, root: str) -> DataFrame:
-    return utilization.host_utilization(_samples(spark, root))
+    """Per-host utilization rows appended to a new folder; returns what it holds."""
+    return _saved(spark, utilization.host_utilization(_samples(spark, root)), "host-utilization")
 
 
 def write_points_job(spark: SparkSession, root: str) -> DataFrame:
@@ -269,17 +277,19 @@ def distinct_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def utilization_from_messages_job(spark: SparkSession, root: str) -> DataFrame:
-    return consumer.utilization_from_messages(_messages(spark, root))
+    """Consumer rows appended to a new folder; returns what it holds."""
+    return _saved(spark, consumer.utilization_from_messages(_messages(spark, root)), "utilization-from-messages")
 
 
 def utilization_from_all_points_job(spark: SparkSession, root: str) -> DataFrame:
-    return consumer.utilization_from_all_points(_messages(spark, root))
+    """Consumer rows from every envelope point, appended to a new folder."""
+    return _saved(spark, consumer.utilization_from_all_points(_messages(spark, root)), "utilization-from-all-points")
 
 
 def write_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Append the consumer's rows twice to an empty collection and read it back."""
     collection = scratch_dir(spark, "documents")
-    rows = utilization_from_messages_job(spark, root)
+    rows = consumer.utilization_from_messages(_messages(spark, root))
     for _ in range(2):
         write_documents(rows, collection)
     return read_documents(spark, collection)
