@@ -110,8 +110,8 @@ def _greatest_set(gauges: Column, metric: str) -> Column:
     )
 
 
-def record(prefix_cols: list[str] | None = None) -> Column:
-    """The host record struct, optionally led by extra sort columns."""
+def record() -> Column:
+    """The host record struct."""
     return F.struct(*[F.col(c) for c in RECORD_FIELDS])
 
 
