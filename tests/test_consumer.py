@@ -133,6 +133,7 @@ def _envelope(*snapshots):
 
 
 def test_made_up_envelopes_with_broken_parts(spark):
+    # Made-up envelopes and snapshots for the test, several deliberately broken.
     t = 1777852861.25
     good = json.dumps({"MetricList": [_host("10.0.0.1:9100", "n1", t), _host("10.0.0.2:9100", "", t)]})
     partial = json.dumps({"MetricList": [_host("10.0.0.3:9100", "n3", t, busy=None), None]})

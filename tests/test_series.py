@@ -1,4 +1,4 @@
-"""Series operators on small hand-built sample tables, checked by hand."""
+"""Series operators on small sample tables made up for the test, checked by hand."""
 
 from __future__ import annotations
 
