@@ -167,3 +167,22 @@ def test_made_up_envelopes_with_broken_parts(spark):
     every = utilization_from_all_points(messages).toPandas()
     assert sorted(every["instance_ip"]) == ["10.0.0.1:9100", "10.0.0.2:9100", "10.0.0.4:9100"]
     assert_same_rows(every, brute_force(values, all_points=True), UTILIZATION_COLUMNS)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_message_payloads_match_sql(spark, data_dir, folder):
+    import duckdb
+    from importlib import resources
+
+    root = os.path.join(data_dir, folder)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW messages AS SELECT * FROM read_parquet('{os.path.join(root, 'messages.parquet')}')")
+    want = con.execute(resources.files("hostlens.operators").joinpath("message_texts.sql").read_text()).df()
+    got = jobs.message_payloads_job(spark, root).toPandas()
+    cols = ["topic", "kafka_partition", "kafka_offset", "key", "value"]
+    assert list(got.columns) == cols
+    norm = lambda df: sorted(
+        tuple(None if (isinstance(v, float) and v != v) else v for v in r)
+        for r in df[cols].astype(object).itertuples(index=False, name=None)
+    )
+    assert norm(got) == norm(want)
