@@ -36,10 +36,9 @@ _EXPECTED = {"exact": 0.95, "misspelled": 0.5, "quoted": 0.2}
 _EXPECTED_WEIGHT = 2.0
 
 
-def words_and_stems(text: str) -> set[str]:
-    """The distinct words of a text, and their beginnings written as `stem*`."""
-    words = set(_WORDS(text.lower()))
-    return words | {f"{w[:n]}*" for w in words for n in range(MIN_STEM, len(w))}
+def word_and_stems(word: str) -> set[str]:
+    """A word, and its beginnings written as `stem*`."""
+    return {word, *(f"{word[:n]}*" for n in range(MIN_STEM, len(word)))}
 
 
 class Lexicon:
@@ -161,22 +160,23 @@ class ToxicityModel:
         return 1 - clean
 
 
-def cover_with_terms(documents: list[list[str]], min_support: int = MIN_SUPPORT) -> list[str]:
-    """The fewest terms that explain the toxic documents, most frequent first.
+def choose_terms(places: Iterable[tuple[str, str]], clean: dict[str, int], min_support: int = MIN_SUPPORT) -> list[str]:
+    """The fewest words and stems that account for the telling words of toxic documents.
 
-    A term counts only by documents that no earlier term explains, so words
+    `places` are (word before, word) pairs. Equal pairs count once, so words
     that merely repeat in copies of one toxic text are not taken for abuse.
-    Of terms in the same documents, the most specific one is taken.
+    `clean` has the candidates and how many clean documents hold each, which
+    counts against them. Among equals the most specific candidate wins.
     """
     where = defaultdict(set)
-    for i, terms in enumerate(documents):
-        for t in terms:
-            where[t].add(i)
+    for place in set(places):
+        for t in word_and_stems(place[1]).intersection(clean):
+            where[t].add(place)
     chosen = []
     while where:
-        best = max(where, key=lambda t: (len(where[t]), len(t.rstrip("*")), not t.endswith("*"), t))
+        best = max(where, key=lambda t: (len(where[t]) - clean[t], len(t.rstrip("*")), not t.endswith("*"), t))
         covered = where.pop(best)
-        if len(covered) < min_support:
+        if len(covered) - clean[best] < min_support:
             break
         chosen.append(best)
         where = {t: left for t, w in where.items() if len(left := w - covered) >= min_support}
@@ -198,15 +198,17 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     if not toxic:
         return ToxicityModel([])
 
-    candidates = [r["term"] for r in _telling_terms(texts, toxic, clean)]
-    known = texts.sparkSession.sparkContext.broadcast(set(candidates))
+    clean_counts = {r["term"]: r["clean"] for r in _telling_terms(texts, toxic, clean)}
+    known = texts.sparkSession.sparkContext.broadcast(set(clean_counts))
 
-    def incidence(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def places(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"terms": [sorted(words_and_stems(t) & known.value) for t in batch["text"]]})
+            words = [["", *_WORDS(t.lower())] for t in batch["text"]]
+            found = {(a, b) for w in words for a, b in zip(w, w[1:]) if not known.value.isdisjoint(word_and_stems(b))}
+            yield pd.DataFrame(sorted(found), columns=["before", "word"], dtype=str)
 
-    rows = texts.where("toxic = 1").select("text").mapInPandas(incidence, "terms array<string>").collect()
-    model = ToxicityModel(cover_with_terms([r["terms"] for r in rows]))
+    found = texts.where("toxic = 1").select("text").mapInPandas(places, "before string, word string").collect()
+    model = ToxicityModel(choose_terms(((r["before"], r["word"]) for r in found), clean_counts))
     _learn_rates(model, texts)
     return model
 
@@ -218,7 +220,7 @@ def _telling_terms(texts: DataFrame, toxic: int, clean: int) -> list:
         for batch in batches:
             found = {0: Counter(), 1: Counter()}
             for text, label in zip(batch["text"], batch["toxic"]):
-                found[int(label == 1)].update(words_and_stems(text))
+                found[int(label == 1)].update(set().union(*map(word_and_stems, set(_WORDS(text.lower())))))
             for label, counter in found.items():
                 n = pd.Series(counter, dtype="int64")
                 yield pd.DataFrame({"term": n.index.astype(str), "toxic": n * label, "clean": n * (1 - label)})
@@ -228,7 +230,7 @@ def _telling_terms(texts: DataFrame, toxic: int, clean: int) -> list:
     )
     lift = ((F.col("toxic") + 0.5) / (toxic + 1)) / ((F.col("clean") + 0.5) / (clean + 1))
     telling = n.where((F.col("toxic") >= MIN_SUPPORT) & (lift >= MIN_LIFT))
-    return telling.orderBy(F.desc("toxic"), "term").limit(MAX_CANDIDATES).select("term").collect()
+    return telling.orderBy(F.desc("toxic"), "term").limit(MAX_CANDIDATES).collect()
 
 
 def _learn_rates(model: ToxicityModel, texts: DataFrame) -> None:
