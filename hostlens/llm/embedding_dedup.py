@@ -161,10 +161,11 @@ def near_duplicate_vectors(table: DataFrame, min_cosine: float = MIN_COSINE, sam
     distinct = materialize(distinct_vectors(rows), "distinct-vectors")
     found = materialize(compare_cells(materialize(assign_cells(distinct, sample_rows), "vector-cells"), min_cosine), "vector-links")
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("reaches").alias("b")))
-    named = (
+    named = materialize(
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(groups, "node", "left")
-        .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
+        .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id")),
+        "vector-groups",
     )
     has_id = F.col("vec_id").isNotNull()
     return rows.join(named, "embedding", "left").select(

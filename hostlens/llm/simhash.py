@@ -113,7 +113,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
         prints.where(F.col("doc_id").isNotNull()).groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints"
     )
     groups = connected_components(close_pairs(distinct, max_distance))
-    named = distinct.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    # Written out, so that the join below can split the partition of a very common fingerprint.
+    named = materialize(
+        distinct.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id")), "fingerprint-groups"
+    )
     return prints.join(named, "fingerprint", "left").select(
         "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
     )
