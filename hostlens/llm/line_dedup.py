@@ -33,6 +33,8 @@ def line_occurrences(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     hashed = keys.where(F.char_length("key") >= min_chars).select(
         F.xxhash64("key").alias("h1"), F.hash("key").alias("h2"), "doc_id", "pos"
     )
+    # Finding the ranges takes a pass of its own, which should not read the texts again.
+    hashed = materialize(hashed, "line-hashes")
     return hashed.repartitionByRange("h1", "h2", "doc_id").sortWithinPartitions("h1", "h2", "doc_id", "pos")
 
 
@@ -45,11 +47,9 @@ def dropped_line_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_docume
     occurrences = materialize(line_occurrences(docs, min_chars), "line-keys")
     # The first occurrence in each document stands for all its copies there.
     holders = occurrences.groupBy("h1", "h2", "doc_id").agg(F.min("pos").alias("pos"))
-    shared = (
-        holders.groupBy("h1", "h2")
-        .agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
-        .where(F.col("documents") >= min_documents)
-    )
+    shared = holders.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
+    # Written out, so that the join below can split the partition of a very common line.
+    shared = materialize(shared.where(F.col("documents") >= min_documents), "shared-lines")
     dropped = occurrences.join(shared, ["h1", "h2"]).where(F.col("doc_id") != F.col("keeper"))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("pos") % _WORD_BITS)
     words = dropped.groupBy("doc_id", F.floor(F.col("pos") / _WORD_BITS).cast("int").alias("word")).agg(
