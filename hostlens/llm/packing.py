@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,18 +27,18 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 
 
-class WordTokenizer:
-    """Token ids of a text as little-endian 32-bit words, remembered per white-space word.
+class WordTokenizer(dict):
+    """Token ids by white-space word, as little-endian 32-bit numbers, worked out when first asked for.
 
     The vocabulary's pre-tokenizer never joins characters across white space,
-    so a text's ids are those of its words in turn. Words of plain Latin
-    characters go straight to the merge model; all others take the
-    tokenizer's full path.
+    so a text's ids are those of its words in turn. Words of Latin characters
+    go straight to the merge model, all others take the tokenizer's full path.
     """
 
-    CACHED_WORDS = 600_000
+    CACHED_WORDS = 1_000_000
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         import regex
         from tokenizers import Tokenizer
@@ -46,34 +46,39 @@ class WordTokenizer:
         self._full = Tokenizer.from_file(path)
         self._model = self._full.model
         self._pieces = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
-        self._words: dict[str, bytes] = {}
         # Byte-level alphabet: printable bytes stand for themselves, the rest for 256 onwards.
         plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         rest = [b for b in range(256) if b not in set(plain)]
         letter = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
         self._spelled = {c: "".join(letter[b] for b in chr(c).encode()) for c in range(0x80, 0x100)}
 
+    def __missing__(self, word: str) -> bytes:
+        if "<|" in word or not word.isascii() and max(word) > "\xff" or min(word) < "!":
+            ids = self._full_ids(word)
+        elif word.isalpha():
+            low = word.lower()
+            ids = self._piece_ids(low) if low == word else self[low]
+        elif word[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        else:
+            ids = b"".join(map(self._piece_ids, self._pieces(word.lower())))
+        self[word] = ids
+        return ids
+
     def _full_ids(self, text: str) -> bytes:
-        return np.array(self._full.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self._full.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _word_ids(self, word: str) -> bytes:
-        if "<|" in word or max(word) > "\xff" or min(word) < "!":
-            return self._full_ids(word)
-        ids = []
-        for piece in self._pieces(word.lower()):
-            ids += [t.id for t in self._model.tokenize(piece if piece.isascii() else piece.translate(self._spelled))]
-        return np.array(ids, "<u4").tobytes()
+    def _piece_ids(self, piece: str) -> bytes:
+        spelled = piece if piece.isascii() else piece.translate(self._spelled)
+        return array("I", [t.id for t in self._model.tokenize(spelled)]).tobytes()
 
     def ids(self, text: str) -> bytes:
         # str.split() also splits at these four separators, which the vocabulary keeps.
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):
             return self._full_ids(text)
-        words, known = text.split(), self._words
-        if len(known) > self.CACHED_WORDS:
-            known.clear()
-        for w in set(words).difference(known):
-            known[w] = self._word_ids(w)
-        return b"".join(map(known.__getitem__, words))
+        if len(self) > self.CACHED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -92,7 +97,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     One row per piece: `doc_id`, `piece`, `start`, `length`, `ids_crc32`, and
     the piece's rank among those of its length in its task.
     """
-    end = np.array([end_id], "<u4").tobytes()
+    end = array("I", [end_id]).tobytes()
 
     def pieces(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer, task, ranks = _tokenizer(tokenizer_path), TaskContext.get().partitionId(), defaultdict(int)
