@@ -48,7 +48,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
             if len(counts) > _FLUSHED_WORDS:
                 yield _frame(counts)
                 counts.clear()
-        yield _frame(counts)
+        if counts:
+            yield _frame(counts)
 
     return texts.select(text_bytes().alias("text")).mapInPandas(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 

@@ -53,7 +53,7 @@ class WordTokenizer(dict):
         self._spelled = {c: "".join(letter[b] for b in chr(c).encode()) for c in range(0x80, 0x100)}
 
     def __missing__(self, word: str) -> bytes:
-        if "<|" in word or not word.isascii() and max(word) > "\xff" or min(word) < "!":
+        if "<|" in word or "\x7f" in word or not word.isascii() and max(word) > "\xff" or min(word) < "!":
             ids = self._full_ids(word)
         elif word.isalpha():
             low = word.lower()

@@ -22,7 +22,7 @@ SAMPLE_ROWS = 20_000
 THRESHOLD = 0.3
 # A term must occur in this many labelled toxic documents, and be this much likelier there.
 MIN_SUPPORT = 5
-MIN_LIFT = 30.0
+MIN_LIFT = 10.0
 MIN_STEM = 4
 MAX_CANDIDATES = 50_000
 # Terms shorter than this must be met exactly.
@@ -192,7 +192,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     usable = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("label_id"), "toxic")
     # The sample's ids are few by construction, so the documents need not move.
     sample = F.broadcast(usable.orderBy(F.xxhash64("label_id"), "label_id").limit(sample_rows))
-    texts = docs.where(F.col("text").isNotNull()).join(sample, F.col("doc_id") == F.col("label_id")).select("text", "toxic")
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(sample, F.col("doc_id") == F.col("label_id")).select("text", "toxic")
     totals = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic:
@@ -251,7 +251,8 @@ def _learn_rates(model: ToxicityModel, texts: DataFrame) -> None:
             expected = _EXPECTED[r["kind"]] * _EXPECTED_WEIGHT
             model.rates[r["term"], r["kind"]] = (r["toxic"] + expected) / (r["n"] + _EXPECTED_WEIGHT)
         else:
-            model.base_rate = r["toxic"] / (r["n"] + 1)
+            # A text without any hit is never rejected, however common abuse is.
+            model.base_rate = min(r["toxic"] / (r["n"] + 1), THRESHOLD / 2)
 
 
 def toxicity_score(model: ToxicityModel, text: str = "text"):
