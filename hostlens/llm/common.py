@@ -44,6 +44,13 @@ def in_bucket(doc_id: Column, modulus: int, remainder: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % modulus == remainder
 
 
+def hashed_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """About `most` rows, always the same ones, picked by a hash of `key`; all where there are fewer."""
+    parts = 1_000_000_000
+    share = min(parts, parts * most // max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(parts)) < share)
+
+
 def recount_chars(docs: DataFrame) -> DataFrame:
     """Set `n_chars`, where the table has it, to the length of `text`."""
     if "n_chars" not in docs.columns:

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.llm.common import materialize, read_corpus
+from hostlens.llm.common import hashed_sample, materialize, read_corpus
 from hostlens.llm.components import connected_components
 
 MIN_COSINE = 0.95
@@ -60,13 +60,13 @@ def _padded(embeddings: pd.Series, width: int) -> np.ndarray:
 def assign_cells(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Each vector's own cell (`home`) and all cells in which it is compared (`visits`).
 
-    The centres are fitted on at most `sample_rows` vectors, drawn by a hash.
+    The centres are fitted on about `sample_rows` vectors.
     Shorter vectors are padded with zeros, and `size` keeps their length.
     """
     n, width = vectors.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
     if not n:
         return vectors.sparkSession.createDataFrame([], _ASSIGNED)
-    sample = vectors.orderBy(F.xxhash64("node"), "node").limit(sample_rows).select("embedding").toPandas()["embedding"]
+    sample = hashed_sample(vectors, "node", sample_rows).select("embedding").toPandas()["embedding"]
     cells = min(1 + n // CELL_ROWS, MAX_CELLS, len(sample))
     centres = vectors.sparkSession.sparkContext.broadcast(fit_centres(unit_rows(_padded(sample, width)), cells))
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.llm.common import in_bucket, materialize, read_corpus, text_bytes
+from hostlens.llm.common import hashed_sample, in_bucket, materialize, read_corpus, text_bytes
 from hostlens.llm.hidden_markov import HiddenMarkov, expected_counts, from_flat_counts, log10_likelihood
 
 STATES = 8
@@ -165,7 +165,7 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, states: int = STATES, turn
     whole corpus are enough.
     """
     texts = encoded.where("training").select("row", "symbols")
-    first = _sequences(texts.orderBy(F.xxhash64("row")).limit(FIRST_TEXTS).toPandas()["symbols"])
+    first = _sequences(hashed_sample(texts, "row", FIRST_TEXTS).toPandas()["symbols"])
     frequencies = np.bincount(np.concatenate([*first, np.zeros(0, int)]).astype(int), minlength=vocabulary.symbols)
     model = HiddenMarkov.random(states, frequencies / max(1, frequencies.sum()) * 1000)
     for _ in range(FIRST_TURNS):
