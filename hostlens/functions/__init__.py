@@ -9,8 +9,11 @@ from hostlens.functions.columns import (
     format_utc,
     is_finite,
     label,
+    parse_elements,
+    parse_json,
     parse_number,
     series_key,
+    utc_wall_time,
 )
 
 __all__ = [
@@ -22,6 +25,9 @@ __all__ = [
     "format_utc",
     "is_finite",
     "label",
+    "parse_elements",
+    "parse_json",
     "parse_number",
     "series_key",
+    "utc_wall_time",
 ]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ColumnOrName = Column | str
 
@@ -16,9 +17,9 @@ _UTC_TEXT = "yyyy-MM-dd HH:mm:ss"
 _NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # Doubles are exact integers below 2**53, so ceil can only change smaller values.
 _EXACT_INTEGER_LIMIT = float(2**53)
-# Epoch seconds that fit the four-digit-year text format (0001-01-01 to 9999-12-31).
-_MIN_EPOCH = -62135596800.0
-_MAX_EPOCH = 253402300800.0
+# Epoch seconds whose microseconds a timestamp can hold.
+_MAX_EPOCH = 9.2e12
+_DAY_US = 86_400_000_000
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -95,17 +96,46 @@ def epoch_seconds(ts: ColumnOrName) -> Column:
     return F.unix_micros(_col(ts)) / F.lit(1_000_000.0)
 
 
+def utc_wall_time(ts: ColumnOrName) -> Column:
+    """A timestamp as UTC date and time without a zone.
+
+    Counted from the epoch, since a trip through the session's zone is
+    ambiguous in the hour that a change of clocks repeats.
+    """
+    us = F.unix_micros(_col(ts))
+    days, rest = F.floor(us / F.lit(_DAY_US)).cast("int"), F.pmod(us, F.lit(_DAY_US))
+    seconds = (rest.cast("decimal(18,6)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(days=days, secs=seconds)
+
+
 def format_utc(ts: ColumnOrName) -> Column:
     """A timestamp as UTC 'yyyy-MM-dd HH:mm:ss', whatever the session zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.date_format(wall, _UTC_TEXT)
+    return F.date_format(utc_wall_time(ts), _UTC_TEXT)
+
+
+def parse_json(text: ColumnOrName, schema: T.DataType) -> Column:
+    """Text that is exactly one JSON value, by its schema; null for anything else.
+
+    Read as the only element of a list, so that text after the value counts.
+    """
+    values = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), T.ArrayType(schema), {"mode": "PERMISSIVE"})
+    return F.when(F.size(values) == F.lit(1), F.get(values, 0))
+
+
+def parse_elements(texts: ColumnOrName, schema: T.DataType) -> Column:
+    """Each JSON object of a list of texts by itself, so that an odd element is null and the others stay."""
+
+    def parsed(text: Column) -> Column:
+        return F.when(text.startswith("{"), F.from_json(text, schema, {"mode": "PERMISSIVE"}))
+
+    return F.transform(_col(texts), parsed)
 
 
 def format_epoch(epoch: ColumnOrName) -> Column:
     """Epoch seconds as UTC text, the fraction dropped toward the earlier second.
 
-    Null for null, NaN, infinite or out-of-calendar input.
+    Null for null, NaN or infinite input, and beyond what a timestamp can hold.
     """
     e = _col(epoch)
-    ok = is_finite(e) & (e >= F.lit(_MIN_EPOCH)) & (e < F.lit(_MAX_EPOCH))
+    ok = is_finite(e) & (F.abs(e) < F.lit(_MAX_EPOCH))
     return F.when(ok, format_utc(F.timestamp_seconds(F.floor(e))))

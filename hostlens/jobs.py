@@ -178,19 +178,15 @@ BACKFILL_END = datetime(2026, 5, 4, 0, 10, tzinfo=timezone.utc)
 
 
 def backfill_host_utilization_job(spark: SparkSession, root: str) -> DataFrame:
-    """Backfill [00:05, 00:10) of the first day twice into a fresh table."""
+    """Backfill [00:05, 00:10) of the first day into a fresh table."""
     table = scratch_dir(spark, "utilization-table")
-    samples = _samples(spark, root)
-    for _ in range(2):
-        utilization.backfill_host_utilization(spark, samples, table, BACKFILL_START, BACKFILL_END)
-    return utilization.read_utilization_range(spark, table, BACKFILL_START, BACKFILL_END)
+    return utilization.backfill_host_utilization(spark, _samples(spark, root), table, BACKFILL_START, BACKFILL_END)
 
 
 def ingest_samples_job(spark: SparkSession, root: str) -> DataFrame:
-    """Store samples partitioned by day and metric, twice, and read the store back."""
+    """Store samples partitioned by day and metric, and read the store back."""
     store = scratch_dir(spark, "sample-store")
-    for _ in range(2):
-        ingest_samples(_samples(spark, root), store)
+    ingest_samples(_samples(spark, root), store)
     return read_sample_store(spark, store)
 
 
@@ -221,10 +217,10 @@ def utilization_from_responses_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collector_points_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write each endpoint's per-tick point as text; return the points written."""
-    points = consumer.collector_points(_responses(spark, root))
-    utilization.write_lines(points, scratch_dir(spark, "collector-points"))
-    return points
+    """Write each endpoint's per-tick point as text and read the lines back."""
+    out = scratch_dir(spark, "collector-points")
+    utilization.write_lines(consumer.collector_points(_responses(spark, root)), out)
+    return read_points(spark, out, tags=("endpoint",)).select("endpoint", "eval_ts", "line")
 
 
 # ---- messages -----------------------------------------------------------------

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.functions import format_epoch
+from hostlens.functions import format_epoch, parse_elements, parse_json
 from hostlens.schemas import (
     ENVELOPE_SCHEMA,
     HOST_RECORD_SCHEMA,
@@ -35,7 +35,7 @@ def message_payloads(records: DataFrame) -> DataFrame:
 
 def decode_envelopes(messages: DataFrame) -> DataFrame:
     """Parse each value as a query-result envelope; unparseable gives null results."""
-    parsed = F.from_json(F.col("value"), ENVELOPE_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = parse_json("value", ENVELOPE_SCHEMA)
     return messages.select(*MESSAGE_KEY, parsed["results"].alias("results"))
 
 
@@ -74,10 +74,13 @@ def extract_all_payloads(envelopes: DataFrame) -> DataFrame:
 
 
 def decode_snapshots(payloads: DataFrame) -> DataFrame:
-    """Parse snapshot text into its host list (null when missing or broken)."""
-    parsed = F.from_json(F.col("payload"), SNAPSHOT_SCHEMA, {"mode": "PERMISSIVE"})
+    """Parse snapshot text into its host list (null when missing or broken).
+
+    An element that is not a host record is null and leaves the others alone.
+    """
+    parsed = parse_json("payload", SNAPSHOT_SCHEMA)
     keep = [c for c in payloads.columns if c != "payload"]
-    return payloads.select(*keep, parsed["MetricList"].alias("hosts"))
+    return payloads.select(*keep, parse_elements(parsed["MetricList"], HOST_RECORD_SCHEMA).alias("hosts"))
 
 
 def explode_hosts(snapshots: DataFrame) -> DataFrame:

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostlens.functions import ceil_whole, epoch_seconds, is_finite, label, series_key
-from hostlens.operators.metrics import gauge_entry, memory_records
-from hostlens.operators.series import frame_tick, irate
-from hostlens.schemas import CPU_METRIC, HOST_RECORD_SCHEMA, MEM_TOTAL, READINGS
+from hostlens.functions import ceil_whole, epoch_seconds, is_finite, label
+from hostlens.operators.metrics import instance_figures, memory_records
+from hostlens.schemas import HOST_RECORD_SCHEMA, READINGS
 
 RECORD_FIELDS = [f.name for f in HOST_RECORD_SCHEMA.fields]
 
@@ -44,38 +43,15 @@ def to_readings(vector: DataFrame, field: str = "MemoryUsed", at: str = "respons
 def hosts_from_frames(frames: DataFrame) -> DataFrame:
     """Host records per tick from the shared per-series frames, in one pass.
 
-    Each frame goes to its (tick, instance) group. Counter frames add their
-    rate to fixed-size sums, so the partial aggregate collapses a host with
-    thousands of CPU series before the shuffle. Gauge and info frames are
-    collected: a group holds only the few memory and info series of one
-    host. Array functions on each group then do the memory arithmetic, the
-    node-name lookup and the choice among several label sets, and one record
-    is generated per complete memory label set.
-
     The result equals joining the six named metrics on instance and tick,
     driven by used-memory percent: a record needs a complete set of five
     memory gauges and exactly one info series; where an instance has several
     label sets of a reading, the greatest label set wins; CPU readings are
     null for instances without counter rates (for example another job).
-    Every reading is stamped with the tick. One shuffle follows the frames,
-    and no branch of the plan reads them twice.
+    Every reading is stamped with the tick. No branch of the plan reads the
+    frames twice.
     """
-    labels = F.map_from_entries("series")
-    is_cpu = F.col("metric") == F.lit(CPU_METRIC)
-    idle = labels.getItem("mode") == F.lit("idle")
-    rate = F.when(is_cpu, irate("points"))
-    per_host = frames.groupBy(frame_tick().alias("eval_ts"), label(labels, "instance").alias("instance")).agg(
-        F.sum(rate).alias("rate_sum"),
-        F.avg(F.when(idle, rate)).alias("idle_mean"),
-        F.collect_list(F.when(~is_cpu, gauge_entry())).alias("gauges"),
-    )
-    memory = per_host.select(
-        "eval_ts",
-        "rate_sum",
-        "idle_mean",
-        memory_records(F.col("gauges")).alias("records"),
-        _greatest_set(F.col("gauges"), MEM_TOTAL).alias("total"),
-    )
+    memory = instance_figures(frames).select("eval_ts", "rate_sum", "idle_mean", "total", memory_records().alias("records"))
     cores = ceil_whole("rate_sum")
     busy = F.lit(100.0) - F.col("idle_mean") * F.lit(100.0)
     value = {
@@ -99,17 +75,6 @@ def hosts_from_frames(frames: DataFrame) -> DataFrame:
     )
 
 
-def _greatest_set(gauges: Column, metric: str) -> Column:
-    """The (rank, value) of the greatest label set of one metric in a group."""
-    of_metric = F.filter(gauges, lambda x: x["metric"] == F.lit(metric))
-    return F.array_max(
-        F.transform(
-            of_metric,
-            lambda x: F.struct(series_key(F.map_from_entries(x["series"])).alias("rank"), x["value"].alias("value")),
-        )
-    )
-
-
 def record() -> Column:
     """The host record struct."""
     return F.struct(*[F.col(c) for c in RECORD_FIELDS])
@@ -168,7 +133,7 @@ def encode_snapshots(nested: DataFrame, keys: tuple[str, ...] = ("eval_ts",)) ->
 
 
 def _escape_tag(c: Column) -> Column:
-    for ch in ("\\", ",", "=", " "):
+    for ch in (",", "=", " "):
         c = F.replace(c, F.lit(ch), F.lit("\\" + ch))
     return c
 

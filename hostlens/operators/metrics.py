@@ -23,6 +23,7 @@ from hostlens.operators.series import (
     attach_labels,
     frame_tick,
     info_by_instance,
+    irate,
     latest_at_ticks,
     rates_from_frames,
     series_frames,
@@ -71,21 +72,52 @@ def memory_from_latest(latest: DataFrame) -> DataFrame:
     return attach_labels(used, info_by_instance(latest), values=("percent", "bytes"))
 
 
-def gauge_entry() -> Column:
-    """A gauge or info frame's newest value as (metric, series, value); null if none."""
-    return F.when(F.col("last").isNotNull(), F.struct("metric", "series", F.col("last.value").alias("value")))
+def instance_figures(frames: DataFrame) -> DataFrame:
+    """What the six metrics need of each (tick, instance), from the per-series frames.
 
-
-def gauges_by_instance(frames: DataFrame) -> DataFrame:
-    """The gauge and info entries of each (tick, instance), as one short list.
-
-    A list holds the five memory gauges and the info series of one host's
-    label sets, so it stays small however large the fleet or the history.
+    A first aggregate brings the five gauges of each memory label set into one
+    row and adds up the counter rates; a second one brings an instance's label
+    sets together. Both have fixed-size buffers but for the list of complete
+    label sets, so the work grows in proportion to them. Columns: `rate_sum`,
+    `idle_mean`, `infos` (number of info series), `info` (series and value of
+    the greatest), `sets` (series, total and used memory of each complete label
+    set) and `total` (MemTotal of the greatest label set).
     """
-    labels = F.map_from_entries("series")
-    entries = frames.where(F.col("metric") != F.lit(CPU_METRIC))
-    return entries.groupBy(frame_tick().alias("eval_ts"), label(labels, "instance").alias("instance")).agg(
-        F.collect_list(gauge_entry()).alias("gauges")
+    metric, labels = F.col("metric"), F.map_from_entries("series")
+    rate = F.when(metric == F.lit(CPU_METRIC), irate("points"))
+    idle_rate = F.when(labels.getItem("mode") == F.lit("idle"), rate)
+    has_last = F.col("last").isNotNull()
+    info = F.when((metric == F.lit(INFO_METRIC)) & has_last, F.struct("series", F.col("last.value").alias("value")))
+
+    def gauge(name: str) -> Column:
+        return F.max(F.when((metric == F.lit(name)) & has_last, F.struct(F.col("last.value").alias("value"))))
+
+    by_set = frames.groupBy(
+        frame_tick().alias("eval_ts"),
+        label(labels, "instance").alias("instance"),
+        F.when(metric.isin(MEMORY_GAUGES), F.col("series")).alias("label_set"),
+    ).agg(
+        F.sum(rate).alias("rate_sum"),
+        F.sum(idle_rate).alias("idle_sum"),
+        F.count(idle_rate).alias("idle_series"),
+        F.count(info).alias("infos"),
+        F.max(info).alias("info"),
+        *[gauge(g).alias(g) for g in MEMORY_GAUGES],
+    )
+    total, *others = (F.col(f"{g}.value") for g in MEMORY_GAUGES)
+    complete = F.col(MEMORY_GAUGES[0]).isNotNull()
+    for g in MEMORY_GAUGES[1:]:
+        complete = complete & F.col(g).isNotNull()
+    used = total - (others[0] + others[1] + others[2] + others[3])
+    found = F.struct(F.col("label_set").alias("series"), total.alias("total"), used.alias("used"))
+    greatest = F.struct(series_key(F.map_from_entries("label_set")).alias("rank"), total.alias("value"))
+    return by_set.groupBy("eval_ts", "instance").agg(
+        F.sum("rate_sum").alias("rate_sum"),
+        F.try_divide(F.sum("idle_sum"), F.sum("idle_series")).alias("idle_mean"),
+        F.sum("infos").alias("infos"),
+        F.max("info").alias("info"),
+        F.collect_list(F.when(complete, found)).alias("sets"),
+        F.max(F.when(F.col(MEM_TOTAL).isNotNull(), greatest)).alias("total"),
     )
 
 
@@ -95,61 +127,44 @@ def mem_total_from_latest(latest: DataFrame) -> DataFrame:
     )
 
 
-def memory_records(gauges: Column) -> Column:
-    """Used memory per complete memory label set of one (tick, instance) group.
+def memory_records() -> Column:
+    """Used memory per complete memory label set of one row of `instance_figures`.
 
     Used = MemTotal - (Buffers + Cached + MemFree + Slab) over the label set's
     newest gauges. The node name of the instance's info series is copied onto
     the labels and both figures are multiplied by its value; with no info
-    series, or several, the group has no records. `gauges` is the list of
-    `gauge_entry` structs of the group. Each record holds the labels with the
-    node name, their sorted pairs as `rank`, Instance, NodeName, percent and
-    bytes.
+    series, or several, there are no records. Each record holds the labels with
+    the node name, their sorted pairs as `rank`, Instance, NodeName, percent
+    and bytes.
     """
-    info = F.filter(gauges, lambda x: x["metric"] == F.lit(INFO_METRIC))
-    single = F.get(info, 0)
-    nodename = F.map_from_entries(single["series"]).getItem("nodename")
-    info_value = single["value"]
-    mem = F.filter(gauges, lambda x: x["metric"].isin(MEMORY_GAUGES))
-    label_sets = F.array_distinct(F.transform(mem, lambda x: x["series"]))
-
-    def gauge(s: Column, name: str) -> Column:
-        return F.get(F.filter(mem, lambda x: (x["series"] == s) & (x["metric"] == F.lit(name))), 0)
+    nodename = F.map_from_entries("info.series").getItem("nodename")
+    info_value = F.col("info.value")
 
     def one_set(s: Column) -> Column:
-        found = [gauge(s, g) for g in MEMORY_GAUGES]
-        total, buffers, cached, free, slab = (f["value"] for f in found)
-        complete = found[0].isNotNull()
-        for f in found[1:]:
-            complete = complete & f.isNotNull()
-        used = total - (buffers + cached + free + slab)
-        kept = F.map_filter(F.map_from_entries(s), lambda k, v: k != F.lit("nodename"))
+        kept = F.map_filter(F.map_from_entries(s["series"]), lambda k, v: k != F.lit("nodename"))
         named = F.when(nodename.isNotNull(), F.map_concat(kept, F.create_map(F.lit("nodename"), nodename))).otherwise(
             kept
         )
         named = F.map_from_entries(F.array_sort(F.map_entries(named)))
         return F.struct(
-            complete.alias("complete"),
             named.alias("labels"),
             series_key(named).alias("rank"),
             label(named, "instance").alias("Instance"),
             label(named, "nodename").alias("NodeName"),
-            (F.try_divide(used, total) * F.lit(100.0) * info_value).alias("percent"),
-            (used * info_value).alias("bytes"),
+            (F.try_divide(s["used"], s["total"]) * F.lit(100.0) * info_value).alias("percent"),
+            (s["used"] * info_value).alias("bytes"),
         )
 
-    sets = F.transform(label_sets, one_set)
-    return F.filter(sets, lambda r: r["complete"] & (F.size(info) == F.lit(1)))
+    return F.when(F.col("infos") == F.lit(1), F.transform("sets", one_set))
+
 
 def memory_by_instance(frames: DataFrame) -> DataFrame:
     """Used memory percent and bytes per memory label set and tick, in one pass.
 
-    The same figures as `memory_from_latest`, computed from one aggregate per
-    (tick, instance) in place of a pivot, an info aggregate and a join.
+    The same figures as `memory_from_latest`, without reading the frames twice.
     Columns: eval_ts, labels, percent, bytes.
     """
-    grouped = gauges_by_instance(frames)
-    return grouped.select("eval_ts", F.explode(memory_records(F.col("gauges"))).alias("r")).select(
+    return instance_figures(frames).select("eval_ts", F.explode(memory_records()).alias("r")).select(
         "eval_ts", F.col("r.labels").alias("labels"), F.col("r.percent").alias("percent"), F.col("r.bytes").alias("bytes")
     )
 

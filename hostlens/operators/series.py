@@ -31,6 +31,15 @@ EVERY_S = 60
 OFFSET_S = 1
 
 
+def _where(samples: DataFrame, cond: Column) -> DataFrame:
+    """Filter samples; on a stream, only after they have moved the watermark.
+
+    Spark moves a plain filter below the watermark, which then waits for the
+    selected metrics alone. One that also reads the event time stays above.
+    """
+    return samples.where(F.when(F.col("ts").isNotNull(), cond) if samples.isStreaming else cond)
+
+
 def select_series(samples: DataFrame, metric: str, **labels: str) -> DataFrame:
     """Rows of one metric whose labels hold every given pair exactly.
 
@@ -40,7 +49,7 @@ def select_series(samples: DataFrame, metric: str, **labels: str) -> DataFrame:
     cond = F.col("metric") == F.lit(metric)
     for k, v in labels.items():
         cond = cond & (F.col("labels").getItem(k) == F.lit(v))
-    return samples.where(cond)
+    return _where(samples, cond)
 
 
 def tick_frame(width_s: int, every_s: int = EVERY_S, offset_s: int = OFFSET_S, ts: str = "ts") -> Column:
@@ -108,7 +117,7 @@ def series_frames(
     if include_cpu:
         parts.append(_framed(select_series(samples, CPU_METRIC, job=job), rate_width_s, every_s, offset_s))
     if gauges:
-        parts.append(_framed(samples.where(F.col("metric").isin(gauges)), lookback_s, every_s, offset_s))
+        parts.append(_framed(_where(samples, F.col("metric").isin(gauges)), lookback_s, every_s, offset_s))
     framed = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     point = F.struct("ts", "value")
     is_cpu = F.col("metric") == F.lit(CPU_METRIC)

@@ -8,9 +8,10 @@ on one row per host and tick.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +19,7 @@ from hostlens.operators.envelopes import utilization_rows
 from hostlens.operators.hosts import encode_snapshots, hosts_from_frames, nest_chunks, nest_snapshot, point_lines
 from hostlens.operators.series import LOOKBACK_S, series_frames
 from hostlens.schemas import UTILIZATION_COLUMNS, UTILIZATION_SCHEMA
+from hostlens.sources.tables import scratch_dir
 
 
 def host_records(samples: DataFrame, job: str = "prometheus") -> DataFrame:
@@ -56,11 +58,16 @@ def write_lines(points: DataFrame, path: str, mode: str = "overwrite") -> None:
     points.select("line").write.mode(mode).text(path)
 
 
-_TICK_FORMAT = "yyyyMMddHHmm"
-_STORED_SCHEMA = T.StructType(
-    UTILIZATION_SCHEMA.fields
-    + [T.StructField("dt", T.DateType()), T.StructField("tick", T.StringType())]
-)
+_STORED_SCHEMA = T.StructType([*UTILIZATION_SCHEMA.fields, T.StructField("dt", T.DateType())])
+
+
+def _utc_text(at: datetime) -> str:
+    return at.astimezone(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+
+
+def _in_range(start: datetime, end: datetime) -> Column:
+    """Rows whose tick lies in [start, end), compared as UTC text in any session zone."""
+    return (F.col("Timestamp") >= F.lit(_utc_text(start))) & (F.col("Timestamp") < F.lit(_utc_text(end)))
 
 
 def backfill_host_utilization(
@@ -75,43 +82,44 @@ def backfill_host_utilization(
 
     Samples are read from `start - 5 minutes` (the longest look-back) up to
     `end`, so each row equals the row of a whole-history run. The table is
-    partitioned by tick date and minute; a dynamic partition overwrite
-    replaces exactly the minutes recomputed, leaves every other stored
-    minute untouched, and makes a re-run idempotent. Returns the stored rows
-    of the range.
+    partitioned by tick date. Each day that the range touches is rewritten
+    from its stored rows outside the range and the new ones, so minutes that
+    have no rows any more are cleared, and a re-run changes nothing. The new
+    day is complete in scratch space before the stored one is replaced; one
+    job at a time may write a day. Returns the stored rows of the range.
     """
     lo = start - timedelta(seconds=LOOKBACK_S)
     window = samples.where((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(end)))
-    rows = host_utilization(window, job)
-    tick_ts = F.to_timestamp(F.col("Timestamp"), "yyyy-MM-dd HH:mm:ss")
-    in_range = (tick_ts >= F.lit(start)) & (tick_ts < F.lit(end))
-    stamped = rows.where(in_range).withColumns(
-        {"dt": F.to_date(F.col("Timestamp")), "tick": F.date_format(tick_ts, _TICK_FORMAT)}
-    )
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        stamped.write.mode("overwrite").partitionBy("dt", "tick").parquet(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    staged = scratch_dir(spark, "utilization-backfill")
+    new = host_utilization(window, job).where(_in_range(start, end))
+    stored = _stored_days(spark, table, start, end)
+    kept = new if stored is None else new.unionByName(stored.where(~_in_range(start, end)).select(*UTILIZATION_COLUMNS))
+    kept.withColumn("dt", F.to_date(F.substring("Timestamp", 1, 10))).write.parquet(staged)
+    rows = spark.read.schema(_STORED_SCHEMA).parquet(staged)
+    for day in _days(start, end):
+        rows.where(F.col("dt") == F.lit(day)).drop("dt").write.mode("overwrite").parquet(f"{table}/dt={day}")
     return read_utilization_range(spark, table, start, end)
 
 
+def _days(start: datetime, end: datetime) -> list[date]:
+    first, last = (at.astimezone(timezone.utc) for at in (start, end - timedelta(microseconds=1)))
+    return [first.date() + timedelta(days=n) for n in range((last.date() - first.date()).days + 1)]
+
+
+def _stored_days(spark: SparkSession, table: str, start: datetime, end: datetime) -> DataFrame | None:
+    """Stored rows of all days that the range touches; None before the first backfill."""
+    try:
+        return spark.read.schema(_STORED_SCHEMA).parquet(table).where(F.col("dt").isin(_days(start, end)))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_utilization_range(spark: SparkSession, table: str, start: datetime, end: datetime) -> DataFrame:
-    """Stored utilization rows with tick in [start, end); prunes partitions."""
+    """Stored utilization rows with tick in [start, end); reads only their days."""
     stored = spark.read.schema(_STORED_SCHEMA).parquet(table)
-    lo = start.strftime("%Y%m%d%H%M")
-    hi = end.strftime("%Y%m%d%H%M")
-    day_lo, day_hi = start.date(), end.date()
-    pruned = stored.where(
-        (F.col("dt") >= F.lit(day_lo))
-        & (F.col("dt") <= F.lit(day_hi))
-        & (F.col("tick") >= F.lit(lo))
-        & (F.col("tick") <= F.lit(hi))
-        & (F.col("Timestamp") >= F.lit(start.strftime("%Y-%m-%d %H:%M:%S")))
-        & (F.col("Timestamp") < F.lit(end.strftime("%Y-%m-%d %H:%M:%S")))
-    )
-    return pruned.select(*UTILIZATION_COLUMNS)
+    return stored.where(F.col("dt").isin(_days(start, end)) & _in_range(start, end)).select(*UTILIZATION_COLUMNS)
 
 
 __all__ = [

@@ -42,14 +42,7 @@ RESPONSE_BODY_SCHEMA = T.StructType(
                     T.StructField("resultType", T.StringType()),
                     T.StructField(
                         "result",
-                        T.ArrayType(
-                            T.StructType(
-                                [
-                                    T.StructField("metric", T.MapType(T.StringType(), T.StringType())),
-                                    T.StructField("value", T.ArrayType(T.StringType())),
-                                ]
-                            )
-                        ),
+                        T.ArrayType(T.StringType()),
                     ),
                 ]
             ),
@@ -57,6 +50,14 @@ RESPONSE_BODY_SCHEMA = T.StructType(
     ]
 )
 
+# One element of data.result, kept as text above so that each is parsed by itself.
+RESULT_ELEMENT_SCHEMA = T.StructType(
+    [
+        T.StructField("metric", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("value", T.ArrayType(T.StringType())),
+    ]
+)
+
 # Message records of the relayed topic.
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -110,8 +111,8 @@ HOST_RECORD_SCHEMA = T.StructType(
     + [T.StructField(field, reading_type(prefix)) for field, prefix, _ in READINGS]
 )
 
-# Fleet snapshot: every host record of one tick.
-SNAPSHOT_SCHEMA = T.StructType([T.StructField("MetricList", T.ArrayType(HOST_RECORD_SCHEMA))])
+# Fleet snapshot: the host records of one tick, each kept as text to be parsed by itself.
+SNAPSHOT_SCHEMA = T.StructType([T.StructField("MetricList", T.ArrayType(T.StringType()))])
 
 # One encoded fleet snapshot per tick, as the collector stores it.
 SNAPSHOT_ROW_SCHEMA = T.StructType(

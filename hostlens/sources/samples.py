@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hostlens.functions import utc_wall_time
 from hostlens.schemas import SAMPLE_SCHEMA
 
 
@@ -33,12 +34,13 @@ def ingest_samples(samples: DataFrame, path: str) -> None:
     is no shuffle: the writer sorts each task's rows by partition locally, so
     a metric holding most rows is still written by every task in parallel.
     """
-    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("ts").cast("timestamp_ntz"))
-    dated = samples.withColumn("dt", F.to_date(utc))
+    dated = samples.withColumn("dt", F.to_date(utc_wall_time("ts")))
     dated.write.mode("overwrite").partitionBy("dt", "metric").parquet(path)
 
 
 def read_sample_store(spark: SparkSession, path: str) -> DataFrame:
     """Read a store written by `ingest_samples`, with `dt` as a date column."""
     schema = T.StructType(SAMPLE_SCHEMA.fields + [T.StructField("dt", T.DateType())])
-    return spark.read.schema(schema).parquet(path).select("metric", "labels", "ts", "value", "dt")
+    # An empty metric name is stored in the default partition, which reads as null.
+    metric = F.coalesce("metric", F.lit("")).alias("metric")
+    return spark.read.schema(schema).parquet(path).select(metric, "labels", "ts", "value", "dt")
