@@ -7,6 +7,7 @@ from hostlens.functions.columns import (
     finite_or_null,
     format_epoch,
     format_utc,
+    from_utc_text,
     is_finite,
     label,
     parse_elements,
@@ -23,6 +24,7 @@ __all__ = [
     "finite_or_null",
     "format_epoch",
     "format_utc",
+    "from_utc_text",
     "is_finite",
     "label",
     "parse_elements",

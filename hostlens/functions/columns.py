@@ -113,6 +113,12 @@ def format_utc(ts: ColumnOrName) -> Column:
     return F.date_format(utc_wall_time(ts), _UTC_TEXT)
 
 
+def from_utc_text(text: ColumnOrName) -> Column:
+    """UTC 'yyyy-MM-dd HH:mm:ss' as a timestamp."""
+    wall = F.to_timestamp_ntz(_col(text), F.lit(_UTC_TEXT))
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")
+
+
 def parse_json(text: ColumnOrName, schema: T.DataType) -> Column:
     """Text that is exactly one JSON value, by its schema; null for anything else.
 

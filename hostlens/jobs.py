@@ -289,3 +289,16 @@ def write_documents_job(spark: SparkSession, root: str) -> DataFrame:
     for _ in range(2):
         write_documents(rows, collection)
     return read_documents(spark, collection)
+
+
+def utilization_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly capacity report over the consumer's stored rows."""
+    return consumer.utilization_rollup(utilization_from_messages_job(spark, root))
+
+
+def quarantine_messages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Messages without a utilization row, written to a table of their own and read back."""
+    table = scratch_dir(spark, "quarantined-messages")
+    rows = consumer.quarantined_messages(_messages(spark, root))
+    rows.write.parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)

@@ -3,8 +3,10 @@ utilization rows, and the collector export from stored responses."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from hostlens.functions import finite_or_null, format_epoch, from_utc_text
 from hostlens.operators.envelopes import (
     decode_envelopes,
     decode_snapshots,
@@ -16,6 +18,7 @@ from hostlens.operators.envelopes import (
 )
 from hostlens.operators.hosts import encode_snapshots, nest_snapshot, point_lines
 from hostlens.operators.responses import hosts_from_responses
+from hostlens.schemas import MESSAGE_KEY, READINGS, UTILIZATION_COLUMNS
 
 _KEYS = ("endpoint", "eval_ts")
 
@@ -56,3 +59,58 @@ def collector_points(responses: DataFrame) -> DataFrame:
     """Each endpoint's per-tick snapshot as one line-protocol point."""
     snaps = build_snapshots_from_responses(responses)
     return snaps.select(*_KEYS, point_lines(snaps, tag_columns=("endpoint",)).alias("line"))
+
+
+def utilization_rollup(rows: DataFrame) -> DataFrame:
+    """Capacity report: minimum, mean and maximum of each measure per host and UTC hour.
+
+    Every row counts alike. NaN and infinite values are left out; a measure
+    without any other value is null. A host is its address, whatever its name.
+    """
+    hour = from_utc_text(F.concat(F.substring("Timestamp", 1, 13), F.lit(":00:00")))
+    figures = [
+        how(finite_or_null(c)).alias(f"{c}_{name}")
+        for c in UTILIZATION_COLUMNS[3:]
+        for name, how in (("min", F.min), ("mean", F.avg), ("max", F.max))
+    ]
+    return rows.groupBy("instance_ip", hour.alias("hour")).agg(*figures)
+
+
+def _is_complete(host: Column) -> Column:
+    """True for a host record that gives all nine utilization columns."""
+    complete = host["Instance"].isNotNull() & host["NodeName"].isNotNull()
+    for field, prefix, _ in READINGS:
+        complete = complete & host[field][f"{prefix}Value"].isNotNull()
+    return complete & format_epoch(host["CpuAllocated"]["CpuAllocatedTimestamp"]).isNotNull()
+
+
+def _is_object(text: Column) -> Column:
+    """True for text that is one valid JSON object, read as the only element of a list."""
+    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    first, second = (F.try_variant_get(values, f"$[{i}]", "variant") for i in (0, 1))
+    return F.coalesce(F.schema_of_variant(first).startswith("OBJECT"), F.lit(False)) & second.isNull()
+
+
+def quarantined_messages(messages: DataFrame) -> DataFrame:
+    """Messages that give the consumer no utilization row, each with the first reason that applies.
+
+    `no_value`, `bad_envelope` (not one JSON object), `no_snapshot` (no text
+    where the snapshot belongs), `bad_snapshot` (that text is not one JSON
+    object), `no_hosts` or `incomplete_hosts`. Messages whose rows merely repeat
+    earlier ones are fine and do not appear.
+    """
+    cell = F.try_variant_get(F.try_parse_json("value"), "$.results[0].series[0].values[0][2]", "variant")
+    read = messages.select(*MESSAGE_KEY, "value", cell.alias("cell")).withColumn(
+        "payload", F.when(F.schema_of_variant("cell") == F.lit("STRING"), F.try_variant_get("cell", "$", "string"))
+    )
+    hosts = F.coalesce("hosts", F.array())
+    reason = (
+        F.when(F.coalesce("value", F.lit("")) == F.lit(""), "no_value")
+        .when(~_is_object(F.col("value")), "bad_envelope")
+        .when(F.col("snapshot").isNull(), "no_snapshot")
+        .when(~_is_object(F.col("snapshot")), "bad_snapshot")
+        .when(~F.exists(hosts, lambda h: h.isNotNull()), "no_hosts")
+        .when(~F.exists(hosts, lambda h: F.coalesce(_is_complete(h), F.lit(False))), "incomplete_hosts")
+    )
+    decoded = decode_snapshots(read.withColumn("snapshot", F.col("payload")).drop("cell"))
+    return decoded.select(*MESSAGE_KEY, "value", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hostlens.functions import from_utc_text
 from hostlens.operators.envelopes import drop_incomplete, flat_columns
 from hostlens.plans.consumer import message_hosts, utilization_from_messages
 from hostlens.schemas import MESSAGE_SCHEMA, UTILIZATION_COLUMNS
@@ -82,12 +83,6 @@ def stream_utilization(
     return _trigger(writer, every, available_now).start()
 
 
-def utc_text_time(text: str) -> F.Column:
-    """'yyyy-MM-dd HH:mm:ss' UTC text as a timestamp."""
-    ntz = F.to_timestamp_ntz(F.col(text), F.lit("yyyy-MM-dd HH:mm:ss"))
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ntz).cast("timestamp")
-
-
 def deduplicated_rows(messages: DataFrame, lateness: str = "10 minutes") -> DataFrame:
     """Clean rows of a message stream, deduplicated across batches.
 
@@ -97,7 +92,7 @@ def deduplicated_rows(messages: DataFrame, lateness: str = "10 minutes") -> Data
     evicted, so it stays bounded by the horizon.
     """
     rows = drop_incomplete(message_hosts(messages).select(*flat_columns()))
-    timed = rows.withColumn("event_time", utc_text_time("Timestamp")).withWatermark("event_time", lateness)
+    timed = rows.withColumn("event_time", from_utc_text("Timestamp")).withWatermark("event_time", lateness)
     return timed.dropDuplicates([*UTILIZATION_COLUMNS, "event_time"]).select(*UTILIZATION_COLUMNS)
 
 

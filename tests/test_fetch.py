@@ -44,3 +44,32 @@ def test_unanswered_requests_keep_their_row(spark):
         ("q1:9090", 503, "unavailable"),
         ("q2:9090", None, None),
     }
+
+
+def test_http_transport_asks_for_the_tick_and_reports_failures(monkeypatch):
+    """The request is made up and answered here; nothing is sent."""
+    import io
+    import urllib.error
+    import urllib.request
+
+    from hostlens.sources.responses import http_transport
+
+    asked = []
+
+    class Answer(io.BytesIO):
+        status = 200
+
+    def answer(url, timeout):
+        asked.append((url, timeout))
+        if "refused" in url:
+            raise urllib.error.HTTPError(url, 422, "no", {}, io.BytesIO(b'{"status":"error"}'))
+        if "silent" in url:
+            raise TimeoutError
+        return Answer(b"{}")
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    send = http_transport(timeout_s=3)
+    assert send("host:9090", "sum(a{b=~\"c d\"})", 1777852861.0, {}) == (200, "{}")
+    assert asked == [("http://host:9090/api/v1/query?query=sum%28a%7Bb%3D~%22c+d%22%7D%29&time=1777852861.000", 3)]
+    assert send("refused:1", "q", 1.0, {}) == (422, '{"status":"error"}')
+    assert send("silent:1", "q", 1.0, {}) == (None, None)
