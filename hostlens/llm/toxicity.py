@@ -20,10 +20,14 @@ from hostlens.llm.common import in_bucket, read_corpus
 
 SAMPLE_ROWS = 20_000
 THRESHOLD = 0.3
-# A term must occur in this many labelled toxic documents, and be this much likelier there.
+# A term must occur in this many labelled toxic documents, be this much likelier
+# there than in clean ones, and have this share of toxic ones among its documents.
 MIN_SUPPORT = 5
-MIN_LIFT = 10.0
+MIN_LIFT = 5.0
+MIN_PURITY = 0.85
 MIN_STEM = 4
+# A clean document with a term outweighs this many places where toxic documents have it.
+CLEAN_WEIGHT = 5
 MAX_CANDIDATES = 50_000
 # Terms shorter than this must be met exactly.
 MISSPELLED_FROM = 5
@@ -32,7 +36,7 @@ QUOTE_WINDOW = 80
 _WORDS = re.compile(r"\w+").findall
 _QUOTES = re.compile('["“”„«»]')
 # What to expect of a kind of hit before any labelled document shows it.
-_EXPECTED = {"exact": 0.95, "misspelled": 0.5, "quoted": 0.2}
+_EXPECTED = {"exact": 0.95, "misspelled": 0.4, "quoted": 0.2}
 _EXPECTED_WEIGHT = 2.0
 
 
@@ -153,10 +157,14 @@ class ToxicityModel:
         return set(kinds.items())
 
     def score(self, text: str) -> float:
-        """Chance that at least one hit, or the base rate, makes the text toxic."""
-        clean = 1 - self.base_rate
-        for term, kind in self.hits(text):
-            clean *= 1 - self.rates.get((term, kind), _EXPECTED[kind])
+        """Chance that an exact hit, the strongest other hit or the base rate makes the text toxic.
+
+        Weak hits do not add up: a long text has many words that are near some term.
+        """
+        rates = {hit: self.rates.get(hit, _EXPECTED[hit[1]]) for hit in self.hits(text)}
+        clean = (1 - self.base_rate) * (1 - max((r for (_, kind), r in rates.items() if kind != "exact"), default=0.0))
+        for (_, kind), rate in rates.items():
+            clean *= 1 - rate if kind == "exact" else 1
         return 1 - clean
 
 
@@ -174,9 +182,9 @@ def choose_terms(places: Iterable[tuple[str, str]], clean: dict[str, int], min_s
             where[t].add(place)
     chosen = []
     while where:
-        best = max(where, key=lambda t: (len(where[t]) - clean[t], len(t.rstrip("*")), not t.endswith("*"), t))
+        best = max(where, key=lambda t: (len(where[t]) - CLEAN_WEIGHT * clean[t], len(t.rstrip("*")), not t.endswith("*"), t))
         covered = where.pop(best)
-        if len(covered) - clean[best] < min_support:
+        if len(covered) - CLEAN_WEIGHT * clean[best] < min_support:
             break
         chosen.append(best)
         where = {t: left for t, w in where.items() if len(left := w - covered) >= min_support}
@@ -229,7 +237,8 @@ def _telling_terms(texts: DataFrame, toxic: int, clean: int) -> list:
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     )
     lift = ((F.col("toxic") + 0.5) / (toxic + 1)) / ((F.col("clean") + 0.5) / (clean + 1))
-    telling = n.where((F.col("toxic") >= MIN_SUPPORT) & (lift >= MIN_LIFT))
+    purity = F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    telling = n.where((F.col("toxic") >= MIN_SUPPORT) & (lift >= MIN_LIFT) & (purity >= MIN_PURITY))
     return telling.orderBy(F.desc("toxic"), "term").limit(MAX_CANDIDATES).collect()
 
 
