@@ -1,7 +1,7 @@
 """Runnable jobs over a table root.
 
 Each function takes a session and a folder holding the raw tables as
-`<table>.parquet` (samples, scrape_responses, messages) and returns the job's
+`<table>.parquet` (samples, scrape_responses, messages, arrivals) and returns the job's
 result as a DataFrame. Jobs with a sink write into a fresh folder under the
 session's checkpoint root and return what they read back from it.
 """
@@ -18,8 +18,8 @@ from hostlens.operators import hosts as hs
 from hostlens.operators import metrics as mt
 from hostlens.operators import responses as rs
 from hostlens.operators import series as sr
-from hostlens.plans import consumer, utilization
-from hostlens.schemas import CPU_METRIC, INFO_METRIC, MESSAGE_KEY, MESSAGE_SCHEMA, MEMORY_GAUGES, RESPONSE_TABLE_SCHEMA
+from hostlens.plans import consumer, fleet_reports, utilization
+from hostlens.schemas import ARRIVAL_SCHEMA, CPU_METRIC, INFO_METRIC, MESSAGE_KEY, MESSAGE_SCHEMA, MEMORY_GAUGES, RESPONSE_TABLE_SCHEMA
 from hostlens.sinks.documents import read_documents, write_documents
 from hostlens.sinks.points import read_points
 from hostlens.sources.samples import ingest_samples, read_sample_store, read_samples
@@ -302,3 +302,35 @@ def quarantine_messages_job(spark: SparkSession, root: str) -> DataFrame:
     rows = consumer.quarantined_messages(_messages(spark, root))
     rows.write.parquet(table)
     return spark.read.schema(rows.schema).parquet(table)
+
+
+# ---- fleet reports --------------------------------------------------------------
+
+
+def rightsizing_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return fleet_reports.rightsizing_report(utilization.host_utilization(_samples(spark, root)))
+
+
+def memory_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    """Memory forecast from the stored utilization rows."""
+    return fleet_reports.memory_forecast(host_utilization_job(spark, root))
+
+
+def sustained_load_job(spark: SparkSession, root: str) -> DataFrame:
+    return fleet_reports.sustained_load(_samples(spark, root))
+
+
+def host_inventory_job(spark: SparkSession, root: str) -> DataFrame:
+    return fleet_reports.host_inventory(_samples(spark, root))
+
+
+def host_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    return fleet_reports.host_gaps(_samples(spark, root))
+
+
+def late_samples_job(spark: SparkSession, root: str) -> DataFrame:
+    return fleet_reports.late_samples(read_table(spark, root, "arrivals", ARRIVAL_SCHEMA))
+
+
+def refetch_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    return fleet_reports.refetch_requests(_responses(spark, root))

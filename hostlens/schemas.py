@@ -17,6 +17,9 @@ SAMPLE_SCHEMA = T.StructType(
     ]
 )
 
+# Log of pushed samples: one row per sample received.
+ARRIVAL_SCHEMA = T.StructType([*SAMPLE_SCHEMA.fields, T.StructField("received_at", T.TimestampType())])
+
 # Stored instant-query HTTP responses.
 RESPONSE_TABLE_SCHEMA = T.StructType(
     [

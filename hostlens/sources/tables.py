@@ -59,3 +59,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of a job, under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "hostlens", f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write a result to a new folder under the checkpoint root and read it back.
+
+    Cuts the lineage: whatever made `df` runs once, and a lost executor costs
+    only a re-read.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
