@@ -2,15 +2,17 @@
 
 The lexicon, and how much each of its terms says, are learned from labelled
 documents. Texts are then searched by Levenshtein automata run over a trie of
-the lexicon, and the words around a hit tell a quotation from abuse.
+the lexicon, and the text around a hit tells a quotation, or a word that merely
+looks like abuse, from abuse.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,8 @@ THRESHOLD = 0.3
 # A term must occur in this many labelled toxic documents, be this much likelier
 # there than in clean ones, and have this share of toxic ones among its documents.
 MIN_SUPPORT = 5
+# Fewer will do for a term that counts only where it crowds, but these must hold no other one.
+MIN_CROWDED_SUPPORT = 3
 MIN_LIFT = 5.0
 MIN_PURITY = 0.85
 MIN_STEM = 4
@@ -32,17 +36,40 @@ MAX_CANDIDATES = 50_000
 # Terms shorter than this must be met exactly.
 MISSPELLED_FROM = 5
 QUOTE_WINDOW = 80
+# A term crowds where it stands at two different places within so many characters.
+CROWD_WINDOW = 600
 
-_WORDS = re.compile(r"\w+").findall
+_WORD = re.compile(r"\w+")
+_WORDS = _WORD.findall
 _QUOTES = re.compile('["“”„«»]')
 # What to expect of a kind of hit before any labelled document shows it.
-_EXPECTED = {"exact": 0.95, "misspelled": 0.4, "quoted": 0.2}
+_EXPECTED = {"exact": 0.95, "misspelled": 0.4, "lone": 0.2, "quoted": 0.2}
 _EXPECTED_WEIGHT = 2.0
 
 
-def word_and_stems(word: str) -> set[str]:
+@lru_cache(maxsize=100_000)
+def word_and_stems(word: str) -> frozenset[str]:
     """A word, and its beginnings written as `stem*`."""
-    return {word, *(f"{word[:n]}*" for n in range(MIN_STEM, len(word)))}
+    return frozenset({word, *(f"{word[:n]}*" for n in range(MIN_STEM, len(word)))})
+
+
+def crowded_terms(text: str, terms_of: Callable[[str], Iterable[str]]) -> set[str]:
+    """The terms that two places within CROWD_WINDOW characters have in common.
+
+    A word counts once after the same word and never after itself, so that mere
+    repetition is no crowd.
+    """
+    crowded, last, seen, before = set(), {}, set(), ""
+    for match in _WORD.finditer(text):
+        word, start = match.group(), match.start()
+        if before != word and (before, word) not in seen:
+            seen.add((before, word))
+            for term in terms_of(word):
+                if start - last.get(term, -CROWD_WINDOW) < CROWD_WINDOW:
+                    crowded.add(term)
+                last[term] = start
+        before = word
+    return crowded
 
 
 class Lexicon:
@@ -123,9 +150,12 @@ def is_quoted(text: str, start: int, end: int) -> bool:
 
 @dataclass
 class ToxicityModel:
-    """Terms, and for each kind of hit how likely a document with it is toxic."""
+    """Terms, and for each kind of hit how likely a document with it is toxic.
 
-    terms: list[str]
+    `terms` tells of each term whether it must crowd to count in full.
+    """
+
+    terms: dict[str, bool]
     rates: dict[tuple[str, str], float] = field(default_factory=dict)
     base_rate: float = 0.0
 
@@ -147,13 +177,19 @@ class ToxicityModel:
         words = set(_WORDS(text))
         for w in words.difference(known):
             known[w] = self._lexicon.nearest(w)
+        near = {w: known[w] for w in words if known[w]}
+        exact = {w: [term] for w, (edits, term) in near.items() if not edits and self.terms[term]}
+        crowded = crowded_terms(text, lambda w: exact.get(w, ())) if exact else ()
         kinds: dict[str, str] = {}
-        for w in words:
-            if near := known[w]:
-                edits, term = near
-                places = re.finditer(rf"\b{re.escape(w)}\b", text)
-                kind = "quoted" if all(is_quoted(text, *m.span()) for m in places) else "misspelled" if edits else "exact"
-                kinds[term] = min(kind, kinds.get(term, kind), key=list(_EXPECTED).index)
+        for w, (edits, term) in near.items():
+            places = re.finditer(rf"\b{re.escape(w)}\b", text)
+            if all(is_quoted(text, *m.span()) for m in places):
+                kind = "quoted"
+            elif self.terms[term]:
+                kind = "exact" if term in crowded and not edits else "lone"
+            else:
+                kind = "misspelled" if edits else "exact"
+            kinds[term] = min(kind, kinds.get(term, kind), key=list(_EXPECTED).index)
         return set(kinds.items())
 
     def score(self, text: str) -> float:
@@ -168,26 +204,37 @@ class ToxicityModel:
         return 1 - clean
 
 
-def choose_terms(places: Iterable[tuple[str, str]], clean: dict[str, int], min_support: int = MIN_SUPPORT) -> list[str]:
+def choose_terms(
+    places: Iterable[tuple[str, str]], clean: dict[tuple[str, bool], int], min_support: int = MIN_SUPPORT
+) -> dict[str, bool]:
     """The fewest words and stems that account for the telling words of toxic documents.
 
     `places` are (word before, word) pairs. Equal pairs count once, so words
     that merely repeat in copies of one toxic text are not taken for abuse.
-    `clean` has the candidates and how many clean documents hold each, which
-    counts against them. Among equals the most specific candidate wins.
+    `clean` has the candidates, each a term and whether it must crowd, and how
+    many clean documents hold them so, which counts against them. Two places of
+    a term that must crowd count as one. Among equals the most specific
+    candidate wins.
     """
     where = defaultdict(set)
     for place in set(places):
-        for t in word_and_stems(place[1]).intersection(clean):
-            where[t].add(place)
-    chosen = []
+        for candidate in ((t, crowds) for t in word_and_stems(place[1]) for crowds in (False, True)):
+            if candidate in clean:
+                where[candidate].add(place)
+
+    def worth(candidate: tuple[str, bool]) -> tuple:
+        term, crowds = candidate
+        places = len(where[candidate]) / (2 if crowds else 1)
+        return places - CLEAN_WEIGHT * clean[candidate], not crowds, len(term.rstrip("*")), not term.endswith("*"), term
+
+    chosen: dict[str, bool] = {}
     while where:
-        best = max(where, key=lambda t: (len(where[t]) - CLEAN_WEIGHT * clean[t], len(t.rstrip("*")), not t.endswith("*"), t))
-        covered = where.pop(best)
-        if len(covered) - CLEAN_WEIGHT * clean[best] < min_support:
+        best = max(where, key=worth)
+        if worth(best)[0] < min_support:
             break
-        chosen.append(best)
-        where = {t: left for t, w in where.items() if len(left := w - covered) >= min_support}
+        covered = where.pop(best)
+        chosen.setdefault(*best)
+        where = {c: left for c, w in where.items() if len(left := w - covered) >= min_support}
     return chosen
 
 
@@ -204,10 +251,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     totals = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic:
-        return ToxicityModel([])
+        return ToxicityModel({})
 
-    clean_counts = {r["term"]: r["clean"] for r in _telling_terms(texts, toxic, clean)}
-    known = texts.sparkSession.sparkContext.broadcast(set(clean_counts))
+    clean_counts = {(r["term"], r["crowds"]): r["clean"] for r in _telling_terms(texts, toxic, clean)}
+    known = texts.sparkSession.sparkContext.broadcast({term for term, _ in clean_counts})
 
     def places(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -222,40 +269,56 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
 
 
 def _telling_terms(texts: DataFrame, toxic: int, clean: int) -> list:
-    """Words and stems that occur far more often in toxic documents."""
+    """Words and stems that occur, or crowd, far more often in toxic documents."""
 
     def counts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = {0: Counter(), 1: Counter()}
             for text, label in zip(batch["text"], batch["toxic"]):
-                found[int(label == 1)].update(set().union(*map(word_and_stems, set(_WORDS(text.lower())))))
+                text, counter = text.lower(), found[int(label == 1)]
+                counter.update((t, False) for t in set().union(*map(word_and_stems, set(_WORDS(text)))))
+                counter.update((t, True) for t in crowded_terms(text, word_and_stems))
             for label, counter in found.items():
-                n = pd.Series(counter, dtype="int64")
-                yield pd.DataFrame({"term": n.index.astype(str), "toxic": n * label, "clean": n * (1 - label)})
+                rows = [(term, crowds, n * label, n * (1 - label)) for (term, crowds), n in counter.items()]
+                yield pd.DataFrame(rows, columns=["term", "crowds", "toxic", "clean"])
 
-    n = texts.mapInPandas(counts, "term string, toxic long, clean long").groupBy("term").agg(
+    n = texts.mapInPandas(counts, "term string, crowds boolean, toxic long, clean long").groupBy("term", "crowds").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     )
+    support = F.when(F.col("crowds"), MIN_CROWDED_SUPPORT).otherwise(MIN_SUPPORT)
     lift = ((F.col("toxic") + 0.5) / (toxic + 1)) / ((F.col("clean") + 0.5) / (clean + 1))
     purity = F.col("toxic") / (F.col("toxic") + F.col("clean"))
-    telling = n.where((F.col("toxic") >= MIN_SUPPORT) & (lift >= MIN_LIFT) & (purity >= MIN_PURITY))
-    return telling.orderBy(F.desc("toxic"), "term").limit(MAX_CANDIDATES).collect()
+    telling = n.where((F.col("toxic") >= support) & (lift >= MIN_LIFT) & (purity >= MIN_PURITY))
+    return telling.orderBy(F.desc("toxic"), "term", "crowds").limit(MAX_CANDIDATES).collect()
 
 
 def _learn_rates(model: ToxicityModel, texts: DataFrame) -> None:
-    """Count, for each kind of hit, the toxic documents among those that have it."""
+    """Count, for each kind of hit, the toxic documents among those that have it.
+
+    Exact hits explain a toxic document, so weaker ones are judged only where
+    there are none. Terms that must crowd and that rarely explain one alone are
+    there by chance, and leave the model.
+    """
+
+    def telling(text: str) -> set[tuple[str, str]]:
+        found = model.hits(text)
+        return {hit for hit in found if hit[1] == "exact"} or found or {("", "")}
 
     def hits(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
-                (*hit, int(label == 1))
+                (*hit, int(label == 1), int(label == 1 and len(found) == 1))
                 for text, label in zip(batch["text"], batch["toxic"])
-                for hit in (model.hits(text) or {("", "")})
+                for found in [telling(text)]
+                for hit in found
             ]
-            yield pd.DataFrame(rows, columns=["term", "kind", "toxic"])
+            yield pd.DataFrame(rows, columns=["term", "kind", "toxic", "alone"])
 
-    counted = texts.mapInPandas(hits, "term string, kind string, toxic long").groupBy("term", "kind")
-    for r in counted.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).collect():
+    counted = texts.mapInPandas(hits, "term string, kind string, toxic long, alone long").groupBy("term", "kind")
+    rates = counted.agg(F.sum("toxic").alias("toxic"), F.sum("alone").alias("alone"), F.count(F.lit(1)).alias("n")).collect()
+    explaining = {r["term"] for r in rates if r["kind"] == "exact" and r["alone"] >= MIN_CROWDED_SUPPORT}
+    model.terms = {term: crowds for term, crowds in model.terms.items() if not crowds or term in explaining}
+    for r in rates:
         if r["term"]:
             expected = _EXPECTED[r["kind"]] * _EXPECTED_WEIGHT
             model.rates[r["term"], r["kind"]] = (r["toxic"] + expected) / (r["n"] + _EXPECTED_WEIGHT)
