@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.sources.tables import scratch_dir, table_path
+from hostlens.sources.tables import materialize, table_path
+
+__all__ = ["ASCII_SPACE", "ascii_lower", "hashed_sample", "in_bucket", "materialize", "read_corpus", "recount_chars", "text_bytes"]
 
 # Spark's translate() takes both alphabets as text.
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -17,18 +19,6 @@ def read_corpus(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(root, table))
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write a result to a new folder under the shared checkpoint root and read it back.
-
-    Cuts the lineage: whatever made `df` runs once, and a lost executor costs
-    only a re-read.
-    """
-    spark = df.sparkSession
-    path = scratch_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def ascii_lower(text: Column) -> Column:
     """A-Z in lower case; every other character as it is."""
     return F.translate(text, _UPPER, _UPPER.lower())
