@@ -68,6 +68,12 @@ def frame_tick(frame: str = "frame") -> Column:
     return F.timestamp_micros(F.unix_micros(F.col(f"{frame}.end")) - F.lit(1))
 
 
+def next_tick_micros(ts: str = "ts", every_s: int = EVERY_S, offset_s: int = OFFSET_S) -> Column:
+    """The first tick at or after a time, in microseconds since the epoch."""
+    us = F.unix_micros(ts)
+    return us + F.pmod(F.lit(offset_s * SECOND_US) - us, F.lit(every_s * SECOND_US))
+
+
 def trailing_range(
     samples: DataFrame,
     job: str = "prometheus",
@@ -179,12 +185,20 @@ def latest_at_ticks(
     metrics: list[str] | None = None,
     lookback_s: int = LOOKBACK_S,
 ) -> DataFrame:
-    """As-of lookup: each series' newest sample at most `lookback_s` old per tick."""
+    """As-of lookup: each series' newest sample at most `lookback_s` old per tick.
+
+    Only the newest sample between two ticks can be the answer at a later one,
+    so the others are dropped before it is copied to the ticks that it reaches.
+    """
     metrics = metrics if metrics is not None else MEMORY_GAUGES + [INFO_METRIC]
-    rest = _framed(samples.where(F.col("metric").isin(metrics)), lookback_s, EVERY_S, OFFSET_S)
-    frames = rest.groupBy("frame", "metric", "series").agg(F.max(F.struct("ts", "value")).alias("last"))
-    return latest_from_frames(frames).select(
-        "eval_ts", "metric", F.map_from_entries("series").alias("labels"), "value", "ts"
+    keyed = samples.where(F.col("metric").isin(metrics)).select("metric", series_key("labels").alias("series"), "ts", "value")
+    newest = keyed.groupBy("metric", "series", next_tick_micros().alias("tick")).agg(F.max(F.struct("ts", "value")).alias("last"))
+    reached = F.sequence("tick", F.unix_micros("last.ts") + F.lit(lookback_s * SECOND_US), F.lit(EVERY_S * SECOND_US))
+    return (
+        newest.select("metric", "series", F.explode(reached).alias("tick"), "last")
+        .groupBy("tick", "metric", "series")
+        .agg(F.max("last").alias("last"))
+        .select(F.timestamp_micros("tick").alias("eval_ts"), "metric", F.map_from_entries("series").alias("labels"), "last.value", "last.ts")
     )
 
 
