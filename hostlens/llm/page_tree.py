@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -12,8 +14,10 @@ _BLOCKS = set(
     "html body div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption section article main nav header "
     "footer aside form fieldset legend blockquote pre figure figcaption address details summary hr center dialog menu".split()
 )
-# What these hold is never text of the page.
-_UNSEEN = set("script style head title template noscript textarea select button svg math iframe object canvas audio video datalist".split())
+# What these hold is never text of the page. A head needs no entry: all that can stand in it is void or listed here.
+_UNSEEN = set("script style title template noscript textarea select button svg math iframe object canvas audio video datalist".split())
+# Unlike HTML elements, these are closed by a slash in their start tag.
+_FOREIGN = {"svg", "math"}
 _VOID = set("hr br img input meta link area base col embed source track wbr".split())
 # An open element of the first kind ends where one of the second begins.
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
@@ -50,12 +54,65 @@ class PageTree:
         return len(self.tag) - 1
 
 
-class _Reader(HTMLParser):
+class _Markup(HTMLParser):
+    """Lists the tags and texts of a page as calls to the reader."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
+        self.calls: list[tuple] = []
+        self.self_closed: set[int] = set()
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        self.calls.append(("start", tag, attrs))
+
+    def handle_startendtag(self, tag: str, attrs: list) -> None:
+        # A slash does not close an HTML element.
+        self.self_closed.add(len(self.calls))
+        self.handle_starttag(tag, attrs)
+
+    def handle_endtag(self, tag: str) -> None:
+        self.calls.append(("end", tag))
+
+    def handle_data(self, data: str) -> None:
+        self.calls.append(("data", data))
+
+    def unseen_ends(self) -> dict[int, int]:
+        """For each start of an unseen element, the call at which the page goes on.
+
+        That is its own end tag. Where it has none before its parent closes,
+        it ends at the next block, or else with its parent; one written with a
+        slash is then empty.
+        """
+        ends: dict[int, int] = {}
+        blocks = [i for i, (call, tag, *_) in enumerate(self.calls) if call == "start" and tag in _BLOCKS]
+        opened: list[tuple[str, int]] = []
+        count: Counter[str] = Counter()
+
+        def close_last(at: int, own: bool) -> None:
+            tag, start = opened.pop()
+            count[tag] -= 1
+            if tag in _UNSEEN:
+                block = bisect(blocks, start)
+                missing = start + 1 if start in self.self_closed else min([at, *blocks[block : block + 1]])
+                ends[start] = at if own else missing
+
+        for i, (call, tag, *_) in enumerate(self.calls):
+            if call == "start" and tag not in _VOID and not (tag in _FOREIGN and i in self.self_closed):
+                opened.append((tag, i))
+                count[tag] += 1
+            elif call == "end" and count[tag]:
+                while opened[-1][0] != tag:
+                    close_last(i, own=False)
+                close_last(i, own=True)
+        while opened:
+            close_last(len(self.calls), own=False)
+        return ends
+
+
+class _Reader:
+    def __init__(self):
         self.tree = PageTree()
         self.open = [self.tree.add(-1, "page")]
-        self.unseen: str | None = None
         self.links = 0
         self.run: list[str] = []
         self.run_links = 0
@@ -70,12 +127,8 @@ class _Reader(HTMLParser):
         self.end_run()
         del self.open[depth:]
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.unseen:
-            return
-        if tag in _UNSEEN:
-            self.unseen = tag
-        elif tag == "br":
+    def start(self, tag: str, attrs: list) -> None:
+        if tag == "br":
             self.run.append(" ")
         elif tag == "a":
             self.links = 1
@@ -100,15 +153,8 @@ class _Reader(HTMLParser):
             if tag not in _VOID:
                 self.open.append(node)
 
-    def handle_startendtag(self, tag: str, attrs: list) -> None:
-        # A slash does not close an HTML element.
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag: str) -> None:
-        if self.unseen:
-            if tag == self.unseen:
-                self.unseen = None
-        elif tag == "a":
+    def end(self, tag: str) -> None:
+        if tag == "a":
             self.links = 0
         elif tag in _BLOCKS:
             for depth in range(len(self.open) - 1, 0, -1):
@@ -116,17 +162,24 @@ class _Reader(HTMLParser):
                     self.close_to(depth)
                     break
 
-    def handle_data(self, data: str) -> None:
-        if not self.unseen:
-            self.run.append(data)
-            self.run_links += self.links * len(data)
+    def data(self, data: str) -> None:
+        self.run.append(data)
+        self.run_links += self.links * len(data)
 
 
 def read_page(html: str) -> PageTree:
     """Parse a page, however broken. A null character cannot occur in HTML text and reads as a space."""
-    reader = _Reader()
-    reader.feed(html.replace("\0", " "))
-    reader.close()
+    markup, reader = _Markup(), _Reader()
+    markup.feed(html.replace("\0", " "))
+    markup.close()
+    ends, at = markup.unseen_ends(), 0
+    while at < len(markup.calls):
+        if at in ends:
+            at = ends[at]
+        else:
+            call, *what = markup.calls[at]
+            getattr(reader, call)(*what)
+            at += 1
     reader.end_run()
     return reader.tree
 

@@ -43,3 +43,19 @@ def test_layouts_not_trained_on():
 def test_broken_and_deep_pages():
     deep = "<div>" * 3000 + "text" + "</div>" * 10
     assert len(main_texts(train_extractor(), [read_page(h) for h in (deep, "<<<>", "</p></div>", "a & b &#0; &bogus;", "<p" * 50)])) == 5
+
+
+def test_unclosed_elements_hide_no_text():
+    def texts(html):
+        return [t for t in read_page(html).text if t]
+
+    assert texts("<html><head><title>T</title><meta charset=utf-8><body><p>one</p><p>two</p></body></html>") == ["one", "two"]
+    assert texts("<head><title>T<body><p>one") == ["one"]
+    for tag in ("button", "select", "noscript", "iframe", "object", "video", "textarea"):
+        assert texts(f"<div><{tag}>unseen</div><p>one</p>") == ["one"], tag
+        assert texts(f"<body><{tag}>unseen<p>one</p><p>two</p></body>") == ["one", "two"], tag
+        assert texts(f"<div><{tag}><p>unseen</p></{tag}>one</div>") == ["one"], tag
+    for tag in ("svg", "math", "iframe"):
+        assert texts(f'<p>one <{tag} class="x"/>two</p><p>three</p>') == ["one two", "three"], tag
+    assert texts("<p><svg/>one<svg><text>unseen</text></svg></p>") == ["one"]
+    assert texts("<button>a<p>one</p><button>b</button>") == ["one"]
