@@ -35,6 +35,28 @@ _FORMATS = [
     ("phone", re.compile(r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\w)|\+\d{1,3}(?:[ .-]?\d{2,5}){2,4}(?!\w)", re.A)),
     ("card", re.compile(r"\d(?:[ -]?\d){12,18}(?!\w)", re.A)),
 ]
+# Countries by the number of characters in their account numbers.
+_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_ACCOUNT_LENGTHS = {country: length for length, countries in _COUNTRIES.items() for country in countries.split()}
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 
@@ -93,13 +115,20 @@ def luhn_digit(digits: str) -> str:
     return str(-(doubled + sum(map(int, digits[-2::-2]))) % 10)
 
 
+def _valid_card(digits: str) -> bool:
+    return luhn_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1
+
+
 def _card(p: Permutation, text: str) -> str | None:
     digits = re.sub(r"[^0-9]", "", text)
-    if luhn_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
+    if not _valid_card(digits):
         return None
     # The first digit names the network; the last follows from the others.
     size = 10 ** (len(digits) - 2)
-    allowed = lambda x: len(set(full(x))) > 1
+    # A card that begins another number is read first, so the pseudonym must begin with one only if the number does.
+    # Sixteen digits always count, so that the spaces in a number do not change its pseudonym.
+    begins = {len(re.sub(r"[^0-9]", "", shorter)) for shorter in _readings("card", text)[:-1]} | ({16} if len(digits) > 16 else set())
+    allowed = lambda x: _valid_card(new := full(x)) and all(_valid_card(new[:n]) == _valid_card(digits[:n]) for n in begins)
     full = lambda x: (body := f"{digits[0]}{x:0{len(digits) - 2}}") + luhn_digit(body)
     return _refill(text, full(p.move("card", size, int(digits[1:-1]), allowed)))
 
@@ -169,9 +198,15 @@ def _account(p: Permutation, text: str) -> str | None:
     if check(plain) != 1:
         return None
     digits = re.sub(r"[^0-9]", "", plain[4:])
-    moved = _refill(plain[4:], f"{p.move('account', 10 ** len(digits), int(digits or 0)):0{len(digits)}}") if digits else plain[4:]
-    whole = plain[:2] + f"{98 - check(plain[:2] + '00' + moved):02}" + moved
-    following = iter(whole)
+
+    def full(x: int) -> str:
+        moved = _refill(plain[4:], f"{x:0{len(digits)}}") if digits else plain[4:]
+        return plain[:2] + f"{98 - check(plain[:2] + '00' + moved):02}" + moved
+
+    # An account that begins a longer number is read first, so the pseudonym must not begin with one.
+    begins = [len(shorter.replace(" ", "")) for shorter in _readings("account", text)[:-1]]
+    allowed = lambda x: all(check(full(x)[:n]) != 1 for n in begins)
+    following = iter(full(p.move("account", 10 ** len(digits), int(digits or 0), allowed)))
     return re.sub(r"[^ ]", lambda _: next(following), text)
 
 
@@ -194,6 +229,33 @@ def _email_name(p: Permutation, name: str) -> str:
 _MOVERS = {"date": _date, "address": _address, "account": _account, "insurance": _insurance, "phone": _phone, "card": _card}
 
 
+def _readings(kind: str, text: str) -> list[str]:
+    """What a match can stand for, in the order to try: other digits or words may follow a number after a space.
+
+    The order depends only on what pseudonyms keep, so that they are read back
+    as they were written.
+    """
+    if kind not in ("card", "account", "phone"):
+        return [text]
+    shorter = [text[: m.start()] for m in re.finditer(r"(?<=\w)[^\w]", text)]
+    if kind == "card":
+        # A first group of fewer than four digits is no part of a card, but may stand before one.
+        return [*(s for s in shorter if re.match(r"\d{4}", text) and len(re.sub(r"[^0-9]", "", s)) >= 13), text]
+    if kind == "account":
+        return [*(s for s in shorter if len(s.replace(" ", "")) == _ACCOUNT_LENGTHS.get(text[:2])), text]
+    return [text, *reversed(shorter)]
+
+
+def _values_at(p: Permutation, text: str, at: int) -> Iterator[tuple[str, int, str]]:
+    """Kind, end and pseudonym of each valid reading of the text from here on."""
+    for kind, pattern in _FORMATS:
+        if m := pattern.match(text, at):
+            for value in _readings(kind, m[0]):
+                new = _MOVERS[kind](p, value) if pattern.fullmatch(value) else None
+                if new is not None:
+                    yield kind, at + len(value), new
+
+
 def personal_data(p: Permutation, text: str) -> Iterator[tuple[str, int, int, str]]:
     """Kind, start, end and pseudonym of every value found, in text order."""
     found = []
@@ -204,12 +266,10 @@ def personal_data(p: Permutation, text: str) -> Iterator[tuple[str, int, int, st
         at, end = stretch.span()
         while at < end:
             if (text[at].isdigit() or text[at] in "+(" or text[at].isupper()) and not (at and text[at - 1].isalnum()):
-                for kind, pattern in _FORMATS:
-                    m = pattern.match(text, at)
-                    new = _MOVERS[kind](p, m[0]) if m else None
-                    if new is not None and not any(a < m.end() and at < b for a, b in taken):
-                        found.append((kind, at, m.end(), new))
-                        at = m.end() - 1
+                for kind, stop, new in _values_at(p, text, at):
+                    if not any(a < stop and at < b for a, b in taken):
+                        found.append((kind, at, stop, new))
+                        at = stop - 1
                         break
             at += 1
     yield from sorted(found, key=lambda f: f[1])
