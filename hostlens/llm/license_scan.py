@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.llm.common import read_corpus
-from hostlens.llm.license_texts import NOTICES, TEXTS
+from hostlens.llm.license_texts import NOTICES, full_texts
 
 # Variant spellings and the form that stands for both.
 SPELLINGS = {
@@ -27,6 +27,7 @@ SPELLINGS = {
     "merchantibility": "merchantability",
     "ver": "version",
     "v": "version",
+    "https": "http",
 }
 
 
@@ -64,7 +65,7 @@ def digest(canonical: Column) -> Column:
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in catalogue: `license_id` and `text`."""
     rows = [(name, text) for name, notices in NOTICES.items() for text in notices]
-    return spark.createDataFrame([*rows, *TEXTS.items()], "license_id string, text string")
+    return spark.createDataFrame([*rows, *full_texts()], "license_id string, text string")
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -1,4 +1,10 @@
-"""Licence notices and short licence texts, by SPDX identifier."""
+"""Licence notices and full licence texts, by SPDX identifier."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from importlib import resources
 
 NOTICES = {
     "Apache-2.0": [
@@ -103,3 +109,53 @@ OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
 OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """,
 }
+
+TEXTS["BSD-3-Clause"] = (
+    TEXTS["BSD-2-Clause"]
+    .replace("2-Clause", "3-Clause")
+    .replace(
+        "\nTHIS SOFTWARE IS PROVIDED",
+        """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED""",
+    )
+)
+
+# Other titles that the texts above go by.
+TITLES = {
+    "MIT": ["The MIT License (MIT)", "The MIT License", "MIT License (MIT)"],
+    "ISC": ["The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "BSD-2-Clause": ["The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License", "The BSD 2-Clause License", "BSD License"],
+    "BSD-3-Clause": ["The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License", "The BSD 3-Clause License", "BSD License"],
+}
+# How many lines with words make up the title of each text in the folder `licenses`.
+_TITLE_LINES = {"Apache-2.0": 3, "MPL-2.0": 1, "Artistic-1.0-Perl": 1, "BSD-3-Clause": 0}
+_OLD_ADDRESS = "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA"
+
+
+def _without_title(text: str, lines: int) -> str:
+    return re.sub(rf"\A(?:[\W_]*\w.*\n){{{lines}}}", "", text)
+
+
+def full_texts() -> Iterator[tuple[str, str]]:
+    """Identifier and text of every full licence, in each form in which it is commonly found.
+
+    A text may lack its title or have another, lack the appendix on how to
+    apply it or have the owner filled in there, number its conditions or not,
+    and give an earlier address of its publisher.
+    """
+    for name, text in TEXTS.items():
+        body = _without_title(text, 1)
+        for form in (body, re.sub(r"(?m)^\d\. ", "", body)):
+            yield from ((name, f"{title}\n{form}") for title in ("", text.split("\n")[1], *TITLES[name]))
+    for file in resources.files("hostlens.llm").joinpath("licenses").iterdir():
+        name = file.name.removesuffix(".txt")
+        text = file.read_text(encoding="utf-8")
+        forms = {text, re.sub(r"51 Franklin St(reet)?, Fifth Floor,\s+Boston,\s+MA\s+02110-1301,?\s+USA", _OLD_ADDRESS, text)}
+        forms |= {re.sub(r"(?s)(END OF TERMS AND CONDITIONS).*", r"\1", form) for form in forms}
+        forms |= {re.sub(r"(?m)^.*Copyright \[yyyy\].*\n", "", form) for form in forms}
+        forms |= {_without_title(form, _TITLE_LINES.get(name, 2)) for form in forms}
+        yield from ((name, form) for form in sorted(forms))

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from importlib import resources
+
 from hostlens.llm.license_scan import known_licenses, scan_licenses
 from hostlens.llm.license_texts import NOTICES, TEXTS
 
@@ -17,6 +19,23 @@ def test_every_known_text_is_found_in_any_dress(spark):
     assert {(x["doc_id"], x["license_id"], x["line"]) for x in scan_licenses(df, known_licenses(spark)).collect()} == want
 
 
+def test_full_texts_with_and_without_title(spark):
+    read = lambda name: resources.files("hostlens.llm").joinpath(f"licenses/{name}.txt").read_text()
+    apache, gpl, mit = read("Apache-2.0"), read("GPL-3.0"), TEXTS["MIT"].replace("\nMIT License\n", "")
+    cases = [(name, read(name)) for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-3-Clause")]
+    cases += [
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 Made Up Author")),
+        ("Apache-2.0", apache[apache.index("TERMS AND CONDITIONS") : apache.index("APPENDIX")]),
+        ("GPL-3.0", gpl[gpl.index("Copyright (C)") :].replace("https:", "http:")),
+        ("MIT", mit),
+        ("MIT", "The MIT License (MIT)\n\nCopyright (c) 2020 Made Up Author\n" + mit),
+        ("BSD-3-Clause", TEXTS["BSD-3-Clause"].replace("\n1. ", "\n* ").replace("\n2. ", "\n* ").replace("\n3. ", "\n* ")),
+    ]
+    df = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    got = [(x["doc_id"], x["license_id"]) for x in scan_licenses(df, known_licenses(spark)).where("line = -1").collect()]
+    assert sorted(got) == [(i, name) for i, (name, _) in enumerate(cases)]
+
+
 def test_odd_documents(spark, odd_docs, no_docs):
     catalogue = spark.createDataFrame([("a", None), ("b", ""), ("c", "body NUMBER 7, of this set")], "license_id string, text string")
     assert [tuple(x) for x in scan_licenses(odd_docs, catalogue).collect()] == [(7, "c", 1)]
