@@ -17,8 +17,6 @@ SAMPLE_ROWS = 20_000
 # Cells are sized by this many distinct vectors, up to a number that the sample can place.
 CELL_ROWS = 1_000
 MAX_CELLS = 2_048
-# A vector is also compared in cells whose centre is at most this much less similar than its own.
-MARGIN = 0.12
 # Larger cells are compared in blocks of this many vectors.
 BLOCK_ROWS = 2_048
 
@@ -57,7 +55,22 @@ def _padded(embeddings: pd.Series, width: int) -> np.ndarray:
     return out
 
 
-def assign_cells(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def visited_cells(units: np.ndarray, centres: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's own cell, and which cells it visits.
+
+    Two linked vectors of different cells lie on either side of the plane
+    midway between the centres, so one of them is within half their greatest
+    distance of it. A vector visits every cell whose plane is that close.
+    """
+    near = units @ centres.T
+    home = near.argmax(axis=1)
+    apart = np.sqrt(np.maximum(0, 2 - 2 * (centres @ centres.T)))
+    reach = np.sqrt(max(0, 2 - 2 * min_cosine)) / 2
+    # The last term allows for rounding.
+    return home, near.max(axis=1, keepdims=True) - near <= reach * apart[home] + 1e-7
+
+
+def assign_cells(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Each vector's own cell (`home`) and all cells in which it is compared (`visits`).
 
     The centres are fitted on about `sample_rows` vectors.
@@ -74,10 +87,9 @@ def assign_cells(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFram
         for batch in batches:
             if len(batch):
                 units = unit_rows(_padded(batch["embedding"], width))
-                near = units @ centres.value.T
-                visited = near >= near.max(axis=1, keepdims=True) - MARGIN
+                home, visited = visited_cells(units, centres.value, min_cosine)
                 yield batch.assign(
-                    size=batch["embedding"].map(len), embedding=list(units), home=near.argmax(axis=1), visits=[np.flatnonzero(v) for v in visited]
+                    size=batch["embedding"].map(len), embedding=list(units), home=home, visits=[np.flatnonzero(v) for v in visited]
                 )[["node", "copies", "size", "embedding", "home", "visits"]]
 
     return vectors.select("node", "copies", "embedding").mapInPandas(assigned, _ASSIGNED)
@@ -154,12 +166,11 @@ def near_duplicate_vectors(table: DataFrame, min_cosine: float = MIN_COSINE, sam
     the one vector that stands for its group. Equal vectors are compared once.
     Null and zero vectors, those with null or non-finite components, and rows
     without an id link with nothing; nor do vectors of different lengths. Every
-    reported link is exact; a pair is missed only where neither vector visits
-    the other's cell.
+    link is found, and exact.
     """
     rows = table.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     distinct = materialize(distinct_vectors(rows), "distinct-vectors")
-    found = materialize(compare_cells(materialize(assign_cells(distinct, sample_rows), "vector-cells"), min_cosine), "vector-links")
+    found = materialize(compare_cells(materialize(assign_cells(distinct, sample_rows, min_cosine), "vector-cells"), min_cosine), "vector-links")
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("reaches").alias("b")))
     named = materialize(
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

@@ -34,6 +34,12 @@ def test_matches_all_pairs_over_many_cells_and_blocks(spark, monkeypatch):
     assert check(spark, [(i, [float(x) for x in v], 1, 2, 3, "c") for i, v in enumerate(vectors)]) > 5000
 
 
+def test_links_between_distant_cells(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 60)
+    angles = np.radians([*np.linspace(-3, 3, 40), *np.linspace(87, 93, 40), 36.2, 53.8])
+    check(spark, [(i, [float(np.cos(a)), float(np.sin(a))], 1, 2, 3, "c") for i, a in enumerate(angles)])
+
+
 def test_odd_vectors(spark):
     odd = [[1.0, 2.0], [2.0, 4.0], [1.0, 2.0, 0.0], [0.0, 0.0], None, [], [None, 1.0], [float("nan"), 1.0], [float("inf"), 1.0], [1e30, 2e30]]
     rows = [(i, v, None, 0, 0, "c") for i, v in enumerate(odd)] + [(None, [1.0, 2.0], 1, 0, 0, "c"), (0, [1.0, 2.0], 1, 0, 0, "c")]
