@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from hostlens.llm.common import materialize, read_corpus
 
 EDIT_RATE = 0.05
+# Shorter items count only word for word, and those of few words only as a line of their own.
 MIN_CHARS = 40
+MIN_WORDS = 4
 BLOCK_CHARS = 20_000_000
 
 
@@ -65,6 +67,11 @@ def least_distance(masks: dict[str, int], length: int, text: str, most: int) ->
     return best if best <= most else None
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """True if this stretch neither begins nor ends within a word."""
+    return not (text[max(0, start - 1) : start].isalnum() and text[start].isalnum()) and not (text[end - 1].isalnum() and text[end : end + 1].isalnum())
+
+
 class PassageFinder:
     """Searches texts for all items at once.
 
@@ -73,13 +80,19 @@ class PassageFinder:
     where a copy can be.
     """
 
-    def __init__(self, items: list[tuple[int, str]], edit_rate: float):
+    def __init__(self, items: list[tuple[int, str]], edit_rate: float, min_chars: int = MIN_CHARS):
         import ahocorasick
 
         self._items = []
+        self._min_chars = min_chars
+        self._lines = defaultdict(list)
         where = defaultdict(list)
         for item_id, item in items:
-            budget = edit_budget(item, edit_rate)
+            short = len(item) < min_chars
+            if short and len(item.split()) < MIN_WORDS:
+                self._lines[item].append(item_id)
+                continue
+            budget = 0 if short else edit_budget(item, edit_rate)
             for offset, piece in split_evenly(item, budget + 1):
                 where[piece].append((len(self._items), offset + len(piece)))
             self._items.append((item_id, item, budget, character_masks(item)))
@@ -88,11 +101,14 @@ class PassageFinder:
             self._pieces.add_word(piece, places)
         self._pieces.make_automaton()
 
-    def find(self, text: str) -> dict[int, int]:
+    def find(self, raw: str) -> dict[int, int]:
         """Item id and least edit distance of every item that the text holds."""
         found: dict[int, int] = {}
+        if self._lines:
+            found = {item_id: 0 for line in raw.split("\n") for item_id in self._lines.get(normalized(line), ())}
+        text = normalized(raw)
         tried = set()
-        for end, places in self._pieces.iter(text):
+        for end, places in self._pieces.iter(text) if len(self._pieces) else ():
             for at, past in places:
                 item_id, item, budget, masks = self._items[at]
                 start = end + 1 - past
@@ -100,7 +116,8 @@ class PassageFinder:
                     continue
                 tried.add((at, start))
                 if start >= 0 and text.startswith(item, start):
-                    found[item_id] = 0
+                    if len(item) >= self._min_chars or stands_alone(text, start, start + len(item)):
+                        found[item_id] = 0
                 elif budget:
                     window = text[max(0, start - budget) : start + len(item) + budget]
                     distance = least_distance(masks, len(item), window, budget)
@@ -116,7 +133,9 @@ def benchmark_passages(
 
     Letter case and white space do not count. An item may differ by `edit_rate`
     of its length in single-character edits. Items under `min_chars` characters
-    are too short to tell a leak from chance and are left out, as are null ones.
+    count only word for word, between word boundaries, and those of fewer than
+    MIN_WORDS words only as a whole line, since both occur by chance otherwise.
+    Null items and those without a letter or digit are left out.
 
     Returns `doc_id`, `item_id` and `distance`. The items go to the tasks in
     blocks of at most about `block_chars` characters, with a pass over the
@@ -130,21 +149,21 @@ def benchmark_passages(
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         texts = [(r["item_id"], normalized(r["text"])) for r in part]
-        hits = _search(docs, benchmark, [(i, t) for i, t in texts if len(t) >= min_chars], edit_rate)
+        hits = _search(docs, benchmark, [(i, t) for i, t in texts if any(map(str.isalnum, t))], edit_rate, min_chars)
         found = hits if found is None else found.union(hits)
     return found
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, items: list[tuple[int, str]], edit_rate: float) -> DataFrame:
+def _search(docs: DataFrame, benchmark: DataFrame, items: list[tuple[int, str]], edit_rate: float, min_chars: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def hits(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        finder = PassageFinder(shared.value, edit_rate) if shared.value else None
+        finder = PassageFinder(shared.value, edit_rate, min_chars) if shared.value else None
         for batch in batches:
             rows = [
                 (at, item_id, distance)
                 for at, text in enumerate(batch["text"] if finder else [])
-                for item_id, distance in finder.find(normalized(text)).items()
+                for item_id, distance in finder.find(text).items()
             ]
             out = pd.DataFrame(rows, columns=["doc_id", "item_id", "distance"])
             yield out.assign(doc_id=batch["doc_id"].take(out["doc_id"].astype(int)).array)

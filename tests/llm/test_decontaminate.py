@@ -38,3 +38,16 @@ def test_edited_copies_are_found_and_others_left(spark, odd_docs, no_docs):
     assert {x["doc_id"] for x in drop_contaminated(df, items).collect()} == {4, 5, 6, 7}
     assert drop_contaminated(odd_docs, items).count() == odd_docs.count()
     assert benchmark_passages(no_docs, items).count() == 0 and benchmark_passages(df, items.limit(0)).count() == 0
+
+
+def test_short_items_count_word_for_word(spark):
+    items = spark.createDataFrame([(1, "Who cut the red rope?"), (2, "Name a river"), (3, "cut the red rope"), (4, "---")], "item_id long, text string")
+    docs = {
+        1: "Quiz: who  cut the red\nrope? Nobody.",
+        2: "First.\n  name a RIVER \nLast.",
+        3: "They name a river after every boat.\n---\nIt cut the red ropes.",
+        4: "Who cut the red robe?",
+    }
+    df = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    assert {(x["doc_id"], x["item_id"], x["distance"]) for x in benchmark_passages(df, items).collect()} == {(1, 1, 0), (1, 3, 0), (2, 2, 0)}
+    assert {x["doc_id"] for x in drop_contaminated(df, items).collect()} == {3, 4}
