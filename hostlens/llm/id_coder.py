@@ -14,7 +14,7 @@ import struct
 
 import numpy as np
 
-MAX_ALPHABET = 1 << 16
+MAX_ALPHABET = (1 << 16) - 1
 # Ids in a stream at least, and streams in a block at most.
 _STREAM_IDS = 512
 _MAX_STREAMS = 4096
@@ -29,8 +29,13 @@ _WORD_MASK = (1 << _WORD) - 1
 _PAIR_BITS = 18
 _HEADER = struct.Struct("<III")
 
+# What was told to follow a context that is new.
+_NOTHING = (1 << 16) - 1
 # How far a prediction is trusted next, from how far it was (0 for none, up to 15): after misses, then after hits.
-_TRUST = np.array([*(1 + t // 4 for t in range(16)), *(min(t + 1, 15) for t in range(16))]) << 16
+_TRUST = np.array([[1 + t // 4 for t in range(16)], [min(t + 1, 15) for t in range(16)]]) << 16
+# A step's event in a stream: the trusts of order 2 and 1, whether both agree, and whether each was right.
+_EVENTS = np.arange(1 << 11)
+_TRUST_TWO, _TRUST_ONE = _TRUST[_EVENTS >> 1 & 1, _EVENTS >> 7], _TRUST[_EVENTS & 1, _EVENTS >> 3 & 15]
 
 
 class _Predictor:
@@ -42,27 +47,33 @@ class _Predictor:
     """
 
     def __init__(self, alphabet: int):
-        self.after_one = np.zeros(alphabet, np.int64)
-        self.after_two = np.zeros(1 << _PAIR_BITS, np.int64)
-        self.counts = np.zeros(alphabet, np.int64)
-        # By the trusts of both orders and whether they agree: how often order 2, order 1 or neither was right.
-        self.outcomes = np.tile(np.array([1, 1, 2]), 512)
+        self.after_one = np.full(alphabet, _NOTHING)
+        self.after_two = np.full(1 << _PAIR_BITS, _NOTHING)
+        self.counts, self.events = np.zeros(alphabet, np.int64), np.zeros(len(_EVENTS), np.int64)
+        self.new_ids, self.new_events = [], []
         self.step = self.refreshed = 0
         self.alphabet = alphabet
         self.refresh()
 
     def refresh(self) -> None:
-        """Let the counts so far set the probabilities; done ever more rarely as they settle."""
+        """Let what was seen so far set the probabilities; done ever more rarely as they settle."""
         self.refreshed = self.step
+        if self.step:
+            self.counts += np.bincount(np.concatenate(self.new_ids), minlength=self.alphabet)
+            self.events += np.bincount(np.concatenate(self.new_events), minlength=len(_EVENTS))
+            self.new_ids, self.new_events = [], []
         seen = np.cumsum(self.counts if self.step else np.ones_like(self.counts))
         self.below = np.arange(self.alphabet + 1)
         self.below[1:] += seen * (_FREQUENCY_TOTAL - self.alphabet) // seen[-1]
-        two, one, none = self.outcomes.reshape(-1, 3).T
+        self.width = np.diff(self.below)
+        # Order 2 counts first where both are right.
+        none, one, two, both = self.events.reshape(-1, 4).T
+        two, total = two + both + 1, none + one + two + both + 4
         # A prediction that exists has one share at least, and one that does not has none.
-        two, one = (np.maximum((_SHARES - 3) * right // (two + one + none), 1) for right in (two, one))
-        kinds = np.arange(len(none))
+        two, one = (np.maximum((_SHARES - 3) * right // total, 1) for right in (two, one + 1))
+        kinds = _EVENTS[: len(two)]
         two, one = np.where(kinds >> 5, two, 0), np.where(kinds >> 1 & 15, one, 0)
-        self.masses = two * _FREQUENCY_TOTAL, (two + one) * _FREQUENCY_TOTAL, _SHARES - two - one
+        self.shares = two * _FREQUENCY_TOTAL, (two + one) * _FREQUENCY_TOTAL, _SHARES - two - one
 
     def predict(self, before: np.ndarray, last: np.ndarray) -> None:
         """Divide the probability of every stream's next id, from its last two.
@@ -73,31 +84,29 @@ class _Predictor:
         self.last, self.pair = last, (before * 40_503 + last * 30_011) & ((1 << _PAIR_BITS) - 1)
         one, two = self.after_one[last], self.after_two[self.pair]
         self.id_one, self.id_two = one & 0xFFFF, two & 0xFFFF
-        self.trust_one, self.trust_two = one >> 16 & 15, two >> 16 & 15
-        self.kind = self.trust_two << 5 | self.trust_one << 1 | (self.id_one == self.id_two)
-        self.end_two, self.end_one, self.weight = (m[self.kind] for m in self.masses)
+        self.kind = two >> 11 & 0x1E0 | one >> 15 & 0x1E | (self.id_one == self.id_two)
+        self.end_two, self.end_one, self.weight = (s[self.kind] for s in self.shares)
 
     def learn(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Take in the next id of every stream; returns where its probability begins and how large it is."""
         self.step += 1
-        below, newest = self.below[ids], self.step << 20 | ids
-        right_one = (ids == self.id_one) & (self.trust_one > 0)
-        right_two = (ids == self.id_two) & (self.trust_two > 0)
-        begin = np.where(right_one, self.end_two, self.end_one + self.weight * below)
-        width = np.where(right_one, self.end_one - self.end_two, self.weight * (self.below[ids + 1] - below))
-        begin, width = np.where(right_two, 0, begin), np.where(right_two, self.end_two, width)
-
-        np.maximum.at(self.after_one, self.last, newest | _TRUST[right_one << 4 | self.trust_one])
-        np.maximum.at(self.after_two, self.pair, newest | _TRUST[right_two << 4 | self.trust_two])
-        self.outcomes += np.bincount(self.kind * 3 + np.where(right_two, 0, 2 - right_one), minlength=self.outcomes.size)
-        np.add.at(self.counts, ids, 1)
+        right_one, right_two = ids == self.id_one, ids == self.id_two
+        begin = np.where(right_one, self.end_two, self.end_one + self.weight * self.below[ids]) * ~right_two
+        width = np.where(right_one, self.end_one - self.end_two, self.weight * self.width[ids])
+        width = np.where(right_two, self.end_two, width)
+
+        event, newest = self.kind << 2 | right_two << 1 | right_one, ids | self.step << 20
+        np.maximum.at(self.after_one, self.last, newest | _TRUST_ONE[event])
+        np.maximum.at(self.after_two, self.pair, newest | _TRUST_TWO[event])
+        self.new_ids.append(ids)
+        self.new_events.append(event)
         if self.step >= self.refreshed * 9 // 8 + 1:
             self.refresh()
         return begin, width
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
-    """Compress ids from 0 to 65535; any number of them, none included."""
+    """Compress ids from 0 to 65534; any number of them, none included."""
     if not len(ids):
         return _HEADER.pack(0, 0, 0)
     if ids.min() < 0 or ids.max() >= MAX_ALPHABET:
@@ -120,8 +129,8 @@ def encode_ids(ids: np.ndarray) -> bytes:
         # A word leaves once the range no longer reaches into it; a carry may still raise it.
         leaves[step] = full = span <= _WORD_MASK
         words[step] = low >> _WORD
-        low = np.where(full, (low & _WORD_MASK) << _WORD, low)
-        span = np.where(full, span << _WORD, span)
+        shift = full * _WORD
+        low, span = np.where(full, low & _WORD_MASK, low) << shift, span << shift
         before, last = last, now
     words[steps] = (low + _WORD_MASK) >> _WORD
     # A stream's first word never carries, so no carry reaches the stream before it.
@@ -164,8 +173,8 @@ def decode_ids(data: bytes) -> np.ndarray:
         begin, width = model.learn(now)
         value, span = value - part * begin, part * width
         full = span <= _WORD_MASK
-        value = np.where(full, value << _WORD | words.take(at, mode="clip"), value)
-        span = np.where(full, span << _WORD, span)
+        shift = full * _WORD
+        value, span = value << shift | words[at] * full, span << shift
         at = at + full
         out[step] = now
         before, last = last, now

@@ -16,7 +16,7 @@ from hostlens.sources.tables import scratch_dir
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.integers(0, 65535), max_size=40), st.integers(1, 200))
+@given(st.lists(st.integers(0, 65534), max_size=40), st.integers(1, 200))
 def test_coder_gives_back_every_list(ids, times):
     ids = np.array(ids * times, np.int64)
     assert (decode_ids(encode_ids(ids)) == ids).all()
@@ -25,7 +25,7 @@ def test_coder_gives_back_every_list(ids, times):
 def test_coder_gives_back_skewed_and_even_ids():
     r = np.random.default_rng(1)
     for n in (511, 512, 513, 40_000):
-        for ids in (r.integers(0, 65536, n), np.minimum(r.zipf(1.2, n), 65535), np.full(n, 65535), np.arange(n) % 3):
+        for ids in (r.integers(0, 65535, n), np.minimum(r.zipf(1.2, n), 65534), np.full(n, 65534), np.arange(n) % 3):
             assert (decode_ids(encode_ids(ids)) == ids).all()
 
 
