@@ -10,10 +10,12 @@ from hostlens.functions.columns import (
     from_utc_text,
     is_finite,
     label,
+    once,
     parse_elements,
     parse_json,
     parse_number,
     series_key,
+    text_only,
     utc_wall_time,
 )
 
@@ -27,9 +29,11 @@ __all__ = [
     "from_utc_text",
     "is_finite",
     "label",
+    "once",
     "parse_elements",
     "parse_json",
     "parse_number",
     "series_key",
+    "text_only",
     "utc_wall_time",
 ]

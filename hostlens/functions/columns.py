@@ -114,29 +114,50 @@ def format_utc(ts: ColumnOrName) -> Column:
 
 
 def from_utc_text(text: ColumnOrName) -> Column:
-    """UTC 'yyyy-MM-dd HH:mm:ss' as a timestamp."""
-    wall = F.to_timestamp_ntz(_col(text), F.lit(_UTC_TEXT))
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")
+    """UTC 'yyyy-MM-dd HH:mm:ss' as a timestamp, whatever the session zone; null for other text."""
+    return F.try_to_timestamp(F.concat(_col(text), F.lit("+00:00")), F.lit(f"{_UTC_TEXT}XXX"))
 
 
-def parse_json(text: ColumnOrName, schema: T.DataType) -> Column:
+def _json_options(allow_nan: bool) -> dict[str, str]:
+    return {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
+
+
+def parse_json(text: ColumnOrName, schema: T.DataType, allow_nan: bool = True) -> Column:
     """Text that is exactly one JSON value, by its schema; null for anything else.
 
     Read as the only element of a list, so that text after the value counts.
+    NaN and infinite numbers, which strict JSON lacks, pass with `allow_nan`.
     """
-    values = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), T.ArrayType(schema), {"mode": "PERMISSIVE"})
-    return F.when(F.size(values) == F.lit(1), F.get(values, 0))
+    listed = F.concat(F.lit("["), _col(text), F.lit("]"))
+    values = F.from_json(listed, T.ArrayType(schema), _json_options(allow_nan))
+    # Inside the lambda the text is parsed already, though it is used twice.
+    only = F.transform(F.array(values), lambda v: F.when(F.size(v) == F.lit(1), F.get(v, 0)))
+    return F.get(only, 0)
 
 
-def parse_elements(texts: ColumnOrName, schema: T.DataType) -> Column:
+def parse_elements(texts: ColumnOrName, schema: T.DataType, allow_nan: bool = True) -> Column:
     """Each JSON object of a list of texts by itself, so that an odd element is null and the others stay."""
 
     def parsed(text: Column) -> Column:
-        return F.when(text.startswith("{"), F.from_json(text, schema, {"mode": "PERMISSIVE"}))
+        return F.when(text.startswith("{"), F.from_json(text, schema, _json_options(allow_nan)))
 
     return F.transform(_col(texts), parsed)
 
 
+def text_only(value: Column) -> Column:
+    """A parsed JSON value (a variant) if it is text; null for numbers and all else."""
+    return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
+
+
+def once(value: Column) -> Column:
+    """Compute a costly value once for each row, for use in `select`.
+
+    A plain column is copied into every later filter and projection that reads
+    it. The result of a generator is not.
+    """
+    return F.explode(F.array(value))
+
+
 def format_epoch(epoch: ColumnOrName) -> Column:
     """Epoch seconds as UTC text, the fraction dropped toward the earlier second.
 

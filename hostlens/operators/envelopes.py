@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.functions import format_epoch, parse_elements, parse_json
+from hostlens.functions import format_epoch, once, parse_elements, parse_json, text_only
 from hostlens.schemas import (
     ENVELOPE_SCHEMA,
+    HOST_NAMES,
     HOST_RECORD_SCHEMA,
     MESSAGE_KEY,
+    PARSED_HOST_SCHEMA,
     SNAPSHOT_SCHEMA,
     UTILIZATION_COLUMNS,
 )
@@ -33,20 +35,32 @@ def message_payloads(records: DataFrame) -> DataFrame:
     )
 
 
+def envelope_results(value: str = "value") -> Column:
+    """The results of a query-result envelope; null where the text is none."""
+
+    def series(s: Column) -> Column:
+        return F.when(s.isNotNull(), F.struct(text_only(s["name"]).alias("name"), s["columns"].alias("columns"), s["values"].alias("values")))
+
+    def result(r: Column) -> Column:
+        return F.when(r.isNotNull(), F.struct(F.transform(r["series"], series).alias("series")))
+
+    return F.transform(parse_json(value, ENVELOPE_SCHEMA)["results"], result)
+
+
 def decode_envelopes(messages: DataFrame) -> DataFrame:
     """Parse each value as a query-result envelope; unparseable gives null results."""
-    parsed = parse_json("value", ENVELOPE_SCHEMA)
-    return messages.select(*MESSAGE_KEY, parsed["results"].alias("results"))
+    return messages.select(*MESSAGE_KEY, once(envelope_results()).alias("results"))
 
 
-def _first_cell(results: Column) -> Column:
+def first_cell(results: Column) -> Column:
+    """The snapshot's place: third cell of the first point of the first series of the first result."""
     first_series = F.get(F.get(results, 0)["series"], 0)
     return F.get(F.get(first_series["values"], 0), 2)
 
 
 def extract_payload(envelopes: DataFrame) -> DataFrame:
     """The snapshot text of the first point of the first series of the first result."""
-    return envelopes.select(*MESSAGE_KEY, _first_cell(F.col("results")).alias("payload")).where(
+    return envelopes.select(*MESSAGE_KEY, first_cell(F.col("results")).alias("payload")).where(
         F.col("payload").isNotNull()
     )
 
@@ -76,11 +90,18 @@ def extract_all_payloads(envelopes: DataFrame) -> DataFrame:
 def decode_snapshots(payloads: DataFrame) -> DataFrame:
     """Parse snapshot text into its host list (null when missing or broken).
 
-    An element that is not a host record is null and leaves the others alone.
+    An element that is not a host record is null and leaves the others alone,
+    as does a field of the wrong type.
     """
+
+    def host(h: Column) -> Column:
+        names, readings = (text_only(h[n]).alias(n) for n in HOST_NAMES), (h[f].alias(f) for f in RECORD_FIELDS[len(HOST_NAMES) :])
+        return F.when(h.isNotNull(), F.struct(*names, *readings))
+
     parsed = parse_json("payload", SNAPSHOT_SCHEMA)
     keep = [c for c in payloads.columns if c != "payload"]
-    return payloads.select(*keep, parse_elements(parsed["MetricList"], HOST_RECORD_SCHEMA).alias("hosts"))
+    hosts = F.transform(parse_elements(parsed["MetricList"], PARSED_HOST_SCHEMA), host)
+    return payloads.select(*keep, once(hosts).alias("hosts"))
 
 
 def explode_hosts(snapshots: DataFrame) -> DataFrame:

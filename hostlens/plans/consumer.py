@@ -6,13 +6,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.functions import finite_or_null, format_epoch, from_utc_text
+from hostlens.functions import finite_or_null, format_epoch, from_utc_text, once, text_only
 from hostlens.operators.envelopes import (
     decode_envelopes,
     decode_snapshots,
+    envelope_results,
     explode_hosts,
     extract_all_payloads,
     extract_payload,
+    first_cell,
     message_payloads,
     utilization_rows,
 )
@@ -99,18 +101,18 @@ def quarantined_messages(messages: DataFrame) -> DataFrame:
     object), `no_hosts` or `incomplete_hosts`. Messages whose rows merely repeat
     earlier ones are fine and do not appear.
     """
-    cell = F.try_variant_get(F.try_parse_json("value"), "$.results[0].series[0].values[0][2]", "variant")
-    read = messages.select(*MESSAGE_KEY, "value", cell.alias("cell")).withColumn(
-        "payload", F.when(F.schema_of_variant("cell") == F.lit("STRING"), F.try_variant_get("cell", "$", "string"))
-    )
+    # What the consumer itself makes of a message decides whether it is set aside.
+    read = messages.select(*MESSAGE_KEY, "value", once(first_cell(envelope_results())).alias("payload"))
     hosts = F.coalesce("hosts", F.array())
+    useless = decode_snapshots(read).where(~F.exists(hosts, lambda h: F.coalesce(_is_complete(h), F.lit(False))))
+    cell = F.try_variant_get(F.try_parse_json("value"), "$.results[0].series[0].values[0][2]", "variant")
+    snapshot = F.get(F.transform(F.array(cell), text_only), 0)
     reason = (
         F.when(F.coalesce("value", F.lit("")) == F.lit(""), "no_value")
         .when(~_is_object(F.col("value")), "bad_envelope")
         .when(F.col("snapshot").isNull(), "no_snapshot")
         .when(~_is_object(F.col("snapshot")), "bad_snapshot")
         .when(~F.exists(hosts, lambda h: h.isNotNull()), "no_hosts")
-        .when(~F.exists(hosts, lambda h: F.coalesce(_is_complete(h), F.lit(False))), "incomplete_hosts")
+        .otherwise("incomplete_hosts")
     )
-    decoded = decode_snapshots(read.withColumn("snapshot", F.col("payload")).drop("cell"))
-    return decoded.select(*MESSAGE_KEY, "value", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return useless.select(*MESSAGE_KEY, "value", "hosts", once(snapshot).alias("snapshot")).select(*MESSAGE_KEY, "value", reason.alias("reason"))

@@ -85,8 +85,8 @@ def backfill_host_utilization(
     partitioned by tick date. Each day that the range touches is rewritten
     from its stored rows outside the range and the new ones, so minutes that
     have no rows any more are cleared, and a re-run changes nothing. The new
-    day is complete in scratch space before the stored one is replaced; one
-    job at a time may write a day. Returns the stored rows of the range.
+    days are complete in scratch space before one write replaces the stored ones;
+    one job at a time may write a day. Returns the stored rows of the range.
     """
     lo = start - timedelta(seconds=LOOKBACK_S)
     window = samples.where((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(end)))
@@ -94,10 +94,14 @@ def backfill_host_utilization(
     new = host_utilization(window, job).where(_in_range(start, end))
     stored = _stored_days(spark, table, start, end)
     kept = new if stored is None else new.unionByName(stored.where(~_in_range(start, end)).select(*UTILIZATION_COLUMNS))
-    kept.withColumn("dt", F.to_date(F.substring("Timestamp", 1, 10))).write.parquet(staged)
+    kept.withColumn("dt", F.to_date(F.substring("Timestamp", 1, 10))).write.partitionBy("dt").parquet(staged)
     rows = spark.read.schema(_STORED_SCHEMA).parquet(staged)
+    rows.write.partitionBy("dt").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
+    # A day left without rows is not part of that write.
+    filled = {r["dt"] for r in rows.select("dt").distinct().collect()}
     for day in _days(start, end):
-        rows.where(F.col("dt") == F.lit(day)).drop("dt").write.mode("overwrite").parquet(f"{table}/dt={day}")
+        if day not in filled:
+            rows.limit(0).drop("dt").write.mode("overwrite").parquet(f"{table}/dt={day}")
     return read_utilization_range(spark, table, start, end)
 
 

@@ -75,10 +75,11 @@ MESSAGE_SCHEMA = T.StructType(
 
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
-# Query-result envelope held in a message value.
+# Query-result envelope held in a message value. The name is read as any JSON
+# value, since a text column would also take numbers.
 SERIES_SCHEMA = T.StructType(
     [
-        T.StructField("name", T.StringType()),
+        T.StructField("name", T.VariantType()),
         T.StructField("columns", T.ArrayType(T.StringType())),
         T.StructField("values", T.ArrayType(T.ArrayType(T.StringType()))),
     ]
@@ -109,10 +110,11 @@ def reading_type(prefix: str) -> T.StructType:
     )
 
 
-HOST_RECORD_SCHEMA = T.StructType(
-    [T.StructField("Instance", T.StringType()), T.StructField("NodeName", T.StringType())]
-    + [T.StructField(field, reading_type(prefix)) for field, prefix, _ in READINGS]
-)
+_READING_FIELDS = [T.StructField(field, reading_type(prefix)) for field, prefix, _ in READINGS]
+HOST_NAMES = ["Instance", "NodeName"]
+HOST_RECORD_SCHEMA = T.StructType([*(T.StructField(n, T.StringType()) for n in HOST_NAMES), *_READING_FIELDS])
+# The same as it is parsed, with names of any type.
+PARSED_HOST_SCHEMA = T.StructType([*(T.StructField(n, T.VariantType()) for n in HOST_NAMES), *_READING_FIELDS])
 
 # Fleet snapshot: the host records of one tick, each kept as text to be parsed by itself.
 SNAPSHOT_SCHEMA = T.StructType([T.StructField("MetricList", T.ArrayType(T.StringType()))])

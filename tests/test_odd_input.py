@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import os
 from datetime import datetime, timedelta, timezone
 
@@ -10,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from hostlens.functions import format_epoch, format_utc
-from hostlens.operators.envelopes import decode_envelopes, decode_snapshots, explode_hosts
+from hostlens.operators.envelopes import decode_envelopes, decode_snapshots, explode_hosts, extract_payload
 from hostlens.operators.hosts import point_lines
-from hostlens.operators.responses import decode_vectors, parse_values
+from hostlens.operators.responses import decode_vectors, is_usable, parse_values
+from hostlens.plans.consumer import quarantined_messages, utilization_from_messages, utilization_rollup
 from hostlens.plans.utilization import backfill_host_utilization, host_utilization
-from hostlens.schemas import MESSAGE_SCHEMA, SAMPLE_SCHEMA, UTILIZATION_COLUMNS, UTILIZATION_SCHEMA
+from hostlens.schemas import MESSAGE_SCHEMA, READINGS, SAMPLE_SCHEMA, UTILIZATION_COLUMNS, UTILIZATION_SCHEMA
 from hostlens.sinks.points import read_points
 from hostlens.sources.samples import ingest_samples, read_sample_store, read_samples
 from hostlens.sources.tables import scratch_dir
@@ -114,3 +116,51 @@ def test_any_sample_moves_the_watermark(spark, tmp_path):
     )
     query.awaitTermination()
     assert spark.read.parquet(f"{tmp_path}/out").count() == 3
+
+
+def test_only_valid_json_counts(spark):
+    host = {"Instance": "a:1", "NodeName": "a"} | {f: {f"{p}Timestamp": 1.5, f"{p}Value": 2} for f, p, _ in READINGS}
+
+    def message(*hosts):
+        return json.dumps({"results": [{"series": [{"name": "n", "values": [["t", "v", json.dumps({"MetricList": list(hosts)})]]}]}]})
+
+    good = message(host)
+    numbered = message(host | {"Instance": 5}, host | {"NodeName": True})
+    values = [good, good.replace('{"results"', "{'results'"), good.replace('\\"MetricList\\"', "'MetricList'"), numbered, good.replace('"n"', "7")]
+    df = spark.createDataFrame([("t", 0, i, None, None, v) for i, v in enumerate(values)], MESSAGE_SCHEMA)
+    names = {r["kafka_offset"]: r["results"] and r["results"][0]["series"][0]["name"] for r in decode_envelopes(df).collect()}
+    assert names == {0: "n", 1: None, 2: "n", 3: "n", 4: None}
+    hosts = explode_hosts(decode_snapshots(extract_payload(decode_envelopes(df)))).collect()
+    assert sorted((r["kafka_offset"], r["Instance"], r["NodeName"]) for r in hosts if r["kafka_offset"] != 3) == [(0, "a:1", "a"), (4, "a:1", "a")]
+    assert [(r["Instance"], r["NodeName"]) for r in hosts if r["kafka_offset"] == 3] == [(None, "a"), ("a:1", None)]
+    assert utilization_from_messages(df).count() == 1
+    reasons = {r["kafka_offset"]: r["reason"] for r in quarantined_messages(df).collect()}
+    assert reasons == {1: "bad_envelope", 2: "bad_snapshot", 3: "incomplete_hosts"}
+
+
+def test_a_set_aside_message_gives_no_row(spark):
+    readings = {f: {f"{p}Timestamp": 1.5, f"{p}Value": math.nan} for f, p, _ in READINGS}
+    snapshot = json.dumps({"MetricList": [{"Instance": "a:1", "NodeName": "a"} | readings]})
+    value = json.dumps({"took": math.nan, "results": [{"series": [{"values": [["t", "v", snapshot]]}]}]})
+    df = spark.createDataFrame([("t", 0, 0, None, None, value)], MESSAGE_SCHEMA)
+    assert (utilization_from_messages(df).count(), quarantined_messages(df).count()) == (1, 0)
+
+
+def test_bodies_that_are_not_json(spark):
+    body = '{"status":"success","data":{"resultType":"vector","result":[{"metric":{"instance":"a:1"},"value":[1,"NaN"]}]}}'
+    bodies = [body, body.replace('"success"', "'success'"), body.replace('"vector"', "NaN"), body.replace('[1,', "[NaN,")]
+    df = spark.createDataFrame([(i, "e", "q", None, b) for i, b in enumerate(bodies)], "response_id long, endpoint string, query_name string, eval_ts timestamp, body string")
+    assert [r["response_id"] for r in decode_vectors(df).collect()] == [0]
+    assert [r["response_id"] for r in df.where(is_usable()).collect()] == [0]
+
+
+def test_hours_are_utc_in_every_session(spark):
+    rows = spark.createDataFrame([("h", "n", f"2026-11-01 0{h}:30:00", *[float(h)] * 6) for h in range(4, 9)], UTILIZATION_SCHEMA)
+    seconds = F.unix_seconds("hour").alias("hour")
+    want = sorted(map(tuple, utilization_rollup(rows).withColumn("hour", seconds).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert sorted(map(tuple, utilization_rollup(rows).withColumn("hour", seconds).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert len(want) == 5
