@@ -18,12 +18,12 @@ from hostlens.operators import hosts as hs
 from hostlens.operators import metrics as mt
 from hostlens.operators import responses as rs
 from hostlens.operators import series as sr
-from hostlens.plans import consumer, fleet_reports, utilization
+from hostlens.plans import capacity_reports, consumer, fleet_reports, load_reports, utilization
 from hostlens.schemas import ARRIVAL_SCHEMA, CPU_METRIC, INFO_METRIC, MESSAGE_KEY, MESSAGE_SCHEMA, MEMORY_GAUGES, RESPONSE_TABLE_SCHEMA
 from hostlens.sinks.documents import read_documents, write_documents
 from hostlens.sinks.points import read_points
 from hostlens.sources.samples import ingest_samples, read_sample_store, read_samples
-from hostlens.sources.tables import read_table, scratch_dir, table_path
+from hostlens.sources.tables import materialize, read_table, scratch_dir, table_path
 
 
 def _samples(spark: SparkSession, root: str) -> DataFrame:
@@ -334,3 +334,34 @@ def late_samples_job(spark: SparkSession, root: str) -> DataFrame:
 
 def refetch_requests_job(spark: SparkSession, root: str) -> DataFrame:
     return fleet_reports.refetch_requests(_responses(spark, root))
+
+
+def named_utilization_job(spark: SparkSession, root: str) -> DataFrame:
+    """Full utilization history under the names valid at the time."""
+    return utilization.named_utilization(_samples(spark, root))
+
+
+def snapshot_delay_job(spark: SparkSession, root: str) -> DataFrame:
+    return consumer.snapshot_delays(_messages(spark, root))
+
+
+def unusual_load_job(spark: SparkSession, root: str) -> DataFrame:
+    return load_reports.unusual_load(_samples(spark, root))
+
+
+def load_shifts_job(spark: SparkSession, root: str) -> DataFrame:
+    return load_reports.load_shifts(_samples(spark, root))
+
+
+def cpu_time_by_mode_job(spark: SparkSession, root: str) -> DataFrame:
+    return capacity_reports.cpu_time_by_mode(_samples(spark, root))
+
+
+def fleet_capacity_job(spark: SparkSession, root: str) -> DataFrame:
+    return capacity_reports.fleet_capacity(utilization.host_utilization(_samples(spark, root)))
+
+
+def fleet_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store a summary of each hour's load, and report all periods from the summaries."""
+    rows = utilization.host_utilization(_samples(spark, root))
+    return capacity_reports.fleet_percentiles(materialize(capacity_reports.hourly_load_summary(rows), "hourly-load"))

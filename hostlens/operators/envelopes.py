@@ -65,19 +65,20 @@ def extract_payload(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def explode_points(envelopes: DataFrame) -> DataFrame:
+    """Every point (list of cells) of every series of every result, with its places.
+
+    Columns other than `results` are carried along.
+    """
+    keep = [c for c in envelopes.columns if c != "results"]
+    results = envelopes.select(*keep, F.posexplode("results").alias("result_pos", "result"))
+    series = results.select(*keep, "result_pos", F.posexplode("result.series").alias("series_pos", "series"))
+    return series.select(*keep, "result_pos", "series_pos", F.posexplode("series.values").alias("point_pos", "point"))
+
+
 def extract_all_payloads(envelopes: DataFrame) -> DataFrame:
     """The snapshot text of every point of every series of every result."""
-    results = envelopes.select(*MESSAGE_KEY, F.posexplode("results").alias("result_pos", "result"))
-    series = results.select(
-        *MESSAGE_KEY, "result_pos", F.posexplode("result.series").alias("series_pos", "series")
-    )
-    points = series.select(
-        *MESSAGE_KEY,
-        "result_pos",
-        "series_pos",
-        F.posexplode("series.values").alias("point_pos", "point"),
-    )
-    return points.select(
+    return explode_points(envelopes.select(*MESSAGE_KEY, "results")).select(
         *MESSAGE_KEY,
         "result_pos",
         "series_pos",

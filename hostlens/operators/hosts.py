@@ -51,7 +51,12 @@ def hosts_from_frames(frames: DataFrame) -> DataFrame:
     Every reading is stamped with the tick. No branch of the plan reads the
     frames twice.
     """
-    memory = instance_figures(frames).select("eval_ts", "rate_sum", "idle_mean", "total", memory_records().alias("records"))
+    return hosts_from_figures(instance_figures(frames))
+
+
+def hosts_from_figures(figures: DataFrame) -> DataFrame:
+    """Host records from what `instance_figures` gives for each tick and instance."""
+    memory = figures.select("eval_ts", "rate_sum", "idle_mean", "total", memory_records().alias("records"))
     cores = ceil_whole("rate_sum")
     busy = F.lit(100.0) - F.col("idle_mean") * F.lit(100.0)
     value = {

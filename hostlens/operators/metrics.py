@@ -32,16 +32,17 @@ from hostlens.operators.series import (
 from hostlens.schemas import CPU_METRIC, INFO_METRIC, MEM_TOTAL, MEMORY_GAUGES
 
 
-def cpu_from_rates(rates: DataFrame) -> DataFrame:
+def cpu_from_rates(rates: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cores, busy percent and busy millicores per instance and tick.
 
     `rates` is `eval_ts, series, rate`. `busy` is null where the instance has
     no idle-mode rate at that tick. Every aggregate is fixed-size, so the
-    partial aggregate collapses a dense host before the shuffle.
+    partial aggregate collapses a dense host before the shuffle. On a stream,
+    `keep` names the tick's event-time window, by which Spark closes the tick.
     """
     labels = F.map_from_entries("series")
     idle = labels.getItem("mode") == F.lit("idle")
-    per_instance = rates.groupBy("eval_ts", label(labels, "instance").alias("instance")).agg(
+    per_instance = rates.groupBy(*keep, "eval_ts", label(labels, "instance").alias("instance")).agg(
         F.sum("rate").alias("rate_sum"),
         F.avg(F.when(idle, F.col("rate"))).alias("idle_mean"),
     )

@@ -136,16 +136,16 @@ def series_frames(
     )
 
 
-def rates_from_frames(frames: DataFrame) -> DataFrame:
+def rates_from_frames(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """`irate` of each counter frame: the last two distinct sample times.
 
     For equal times the largest value counts (NaN largest). A drop in value
     is a counter reset and the rate is v2 / dt; NaN inputs give NaN; a frame
-    with fewer than two times gives no row.
+    with fewer than two times gives no row. `keep` names columns to carry along.
     """
     return (
         frames.where(F.col("metric") == F.lit(CPU_METRIC))
-        .select(frame_tick().alias("eval_ts"), "series", irate("points").alias("rate"))
+        .select(*keep, frame_tick().alias("eval_ts"), "series", irate("points").alias("rate"))
         .where(F.col("rate").isNotNull())
     )
 

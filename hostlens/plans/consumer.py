@@ -3,15 +3,17 @@ utilization rows, and the collector export from stored responses."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from hostlens.functions import finite_or_null, format_epoch, from_utc_text, once, text_only
+from hostlens.functions import finite_or_null, format_epoch, from_utc_text, once, parse_json, text_only
 from hostlens.operators.envelopes import (
     decode_envelopes,
     decode_snapshots,
     envelope_results,
     explode_hosts,
+    explode_points,
     extract_all_payloads,
     extract_payload,
     first_cell,
@@ -20,9 +22,13 @@ from hostlens.operators.envelopes import (
 )
 from hostlens.operators.hosts import encode_snapshots, nest_snapshot, point_lines
 from hostlens.operators.responses import hosts_from_responses
+from hostlens.operators.series import EVERY_S, OFFSET_S, SECOND_US
 from hostlens.schemas import MESSAGE_KEY, READINGS, UTILIZATION_COLUMNS
 
 _KEYS = ("endpoint", "eval_ts")
+# A snapshot whose host list may hold anything.
+_ANY_HOSTS = T.StructType([T.StructField("MetricList", T.ArrayType(T.VariantType()))])
+_RFC_3339 = r"^\d{4}-\d\d-\d\d[Tt ]\d\d:\d\d:\d\d(\.\d+)?([Zz]|[+-]\d\d:\d\d)$"
 
 
 def message_hosts(messages: DataFrame, all_points: bool = False) -> DataFrame:
@@ -78,6 +84,45 @@ def utilization_rollup(rows: DataFrame) -> DataFrame:
     return rows.groupBy("instance_ip", hour.alias("hour")).agg(*figures)
 
 
+def snapshot_delays(messages: DataFrame) -> DataFrame:
+    """Per fleet and minute tick, when its snapshot came in and how long that took.
+
+    Every tick from a fleet's first to its last has a row; one that no message
+    carries has no time and 0 copies. Points without a readable time, a fleet
+    tag or a host carry no tick.
+    """
+    envelopes = messages.select(*MESSAGE_KEY, "kafka_ts", once(envelope_results()).alias("results"))
+    time, fleet, payload = (F.get("point", i) for i in range(3))
+    hosts = parse_json(payload, _ANY_HOSTS)["MetricList"]
+    holds_host = F.exists(hosts, lambda h: F.schema_of_variant(h).startswith("OBJECT"))
+    us = F.unix_micros(F.when(time.rlike(_RFC_3339), F.try_to_timestamp(time)))
+    minute = EVERY_S * SECOND_US
+    tick = us - F.pmod(us - OFFSET_S * SECOND_US, F.lit(minute))
+    carried = (
+        explode_points(envelopes)
+        .where(fleet.isNotNull() & holds_host)
+        .select(fleet.alias("fleet"), tick.alias("tick"), "kafka_ts", F.struct(*MESSAGE_KEY).alias("message"))
+        .where(F.col("tick").isNotNull())
+        .groupBy("fleet", "tick")
+        .agg(F.min("kafka_ts").alias("received_at"), F.count_distinct("message").alias("copies"))
+    )
+    following = F.lead("tick").over(Window.partitionBy("fleet").orderBy("tick"))
+    # A tick stands for itself and for the missing ones up to the next.
+    last = F.greatest(F.col("following") - minute, F.col("tick"))
+    spread = carried.withColumn("following", following).withColumn(
+        "at", F.explode(F.sequence("tick", F.coalesce(last, F.col("tick")), F.lit(minute)))
+    )
+    here = F.col("at") == F.col("tick")
+    received = F.when(here, F.col("received_at"))
+    return spread.select(
+        "fleet",
+        F.timestamp_micros("at").alias("eval_ts"),
+        received.alias("received_at"),
+        ((F.unix_micros(received) - F.col("at")) / SECOND_US).alias("delay_s"),
+        F.when(here, F.col("copies")).otherwise(0).cast("long").alias("copies"),
+    )
+
+
 def _is_complete(host: Column) -> Column:
     """True for a host record that gives all nine utilization columns."""
     complete = host["Instance"].isNotNull() & host["NodeName"].isNotNull()

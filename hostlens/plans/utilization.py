@@ -11,14 +11,16 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hostlens.operators.envelopes import utilization_rows
-from hostlens.operators.hosts import encode_snapshots, hosts_from_frames, nest_chunks, nest_snapshot, point_lines
+from hostlens.operators.hosts import encode_snapshots, hosts_from_figures, hosts_from_frames, nest_chunks, nest_snapshot, point_lines
+from hostlens.operators.metrics import instance_figures
 from hostlens.operators.series import LOOKBACK_S, series_frames
-from hostlens.schemas import UTILIZATION_COLUMNS, UTILIZATION_SCHEMA
+from hostlens.plans.fleet_reports import host_inventory
+from hostlens.schemas import MEMORY_GAUGES, UTILIZATION_COLUMNS, UTILIZATION_SCHEMA
 from hostlens.sources.tables import scratch_dir
 
 
@@ -37,6 +39,25 @@ def host_utilization(samples: DataFrame, job: str = "prometheus") -> DataFrame:
     return utilization_rows(host_records(samples, job))
 
 
+def named_utilization(samples: DataFrame, job: str = "prometheus") -> DataFrame:
+    """Utilization rows of every host, each with the node name valid at that minute.
+
+    `host_utilization` drops a host for as long as two names, or none, are among
+    its newest samples. Here the host's name history decides: the name is that
+    of its newest info sample up to the tick, however old, and '' before the first.
+    """
+    figures = instance_figures(series_frames(samples, job=job, gauges=MEMORY_GAUGES)).drop("infos", "info")
+    changes = host_inventory(samples).select("instance", F.col("valid_from").alias("eval_ts"), "nodename")
+    # Changes and minutes in one order by time: each minute takes the last name before it.
+    history = figures.unionByName(changes.withColumn("is_change", F.lit(True)), allowMissingColumns=True)
+    so_far = Window.partitionBy("instance").orderBy("eval_ts")
+    name = F.coalesce(F.last("nodename", ignorenulls=True).over(so_far), F.lit(""))
+    named = history.withColumn("name", name).where(F.col("is_change").isNull())
+    series = F.array(F.struct(F.lit("nodename").alias("key"), F.col("name").alias("value")))
+    info = F.struct(series.alias("series"), F.lit(1.0).alias("value"))
+    return utilization_rows(hosts_from_figures(named.select("*", F.lit(1).alias("infos"), info.alias("info"))))
+
+
 def build_snapshots(samples: DataFrame, job: str = "prometheus") -> DataFrame:
     """One JSON fleet snapshot per tick with at least one host."""
     return encode_snapshots(nest_snapshot(host_records(samples, job)))
@@ -132,6 +153,7 @@ __all__ = [
     "chunked_points",
     "host_records",
     "host_utilization",
+    "named_utilization",
     "read_utilization_range",
     "snapshot_points",
     "write_lines",

@@ -83,6 +83,23 @@ def stream_utilization(
     return _trigger(writer, every, available_now).start()
 
 
+def stream_current_utilization(
+    messages: DataFrame, output: str, checkpoint: str, every: str = "2 seconds", available_now: bool = False
+) -> StreamingQuery:
+    """Keep each host's newest utilization row, in whatever order messages come in.
+
+    Every batch writes the whole table, one row for each host, to a folder of its
+    own under `output`; the newest folder is the current table. Of different
+    rows for one minute, the greatest counts.
+    """
+    rows = drop_incomplete(message_hosts(messages, all_points=True).select(*flat_columns()))
+    by_time = F.struct("Timestamp", *[c for c in UTILIZATION_COLUMNS if c not in ("instance_ip", "Timestamp")])
+    newest = rows.groupBy("instance_ip").agg(F.max(by_time).alias("newest"))
+    table = newest.select("instance_ip", "newest.*").select(*UTILIZATION_COLUMNS)
+    writer = table.writeStream.outputMode("complete").foreachBatch(batch_folder_sink(output)).option("checkpointLocation", checkpoint)
+    return _trigger(writer, every, available_now).start()
+
+
 def deduplicated_rows(messages: DataFrame, lateness: str = "10 minutes") -> DataFrame:
     """Clean rows of a message stream, deduplicated across batches.
 

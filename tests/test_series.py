@@ -140,3 +140,14 @@ def test_attach_labels_skips_instances_with_two_info_sets(spark):
     assert len(got) == 1
     assert got[0]["labels"] == {"instance": "a", "job": "p", "nodename": "host-a"}
     assert got[0]["value"] == 10.0
+
+
+def test_combine_vectors_matches_equal_labels(spark):
+    """Vector arithmetic joins on tick and labels; an empty label counts as absent."""
+    schema = "eval_ts timestamp, labels map<string,string>, value double"
+    first, later = at(0), at(60)
+    left = [(first, {"a": "1"}, 8.0), (later, {"a": "1"}, 9.0), (first, {"a": "2"}, 1.0), (first, {"a": "3", "b": "x"}, 6.0)]
+    right = [(first, {"a": "1", "b": ""}, 2.0), (first, {"a": "3"}, 5.0), (first, {"b": "x", "a": "3"}, 0.0)]
+    for op, want in (("-", {("1", 6.0), ("3", 6.0)}), ("/", {("1", 4.0), ("3", None)})):
+        got = sr.combine_vectors(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema), op).collect()
+        assert {(r["labels"]["a"], r["value"]) for r in got} == want and len(got) == 2
