@@ -10,13 +10,13 @@ BINS = 32
 class BoostedTrees:
     """Each tree is complete: node i has children 2i + 1 and 2i + 2, and the last level holds values."""
 
-    def __init__(self, trees: int = 40, depth: int = 4, rate: float = 0.3, ridge: float = 5.0):
+    def __init__(self, trees: int = 40, depth: int = 5, rate: float = 0.3, ridge: float = 5.0):
         self.trees, self.depth, self.rate, self.ridge = trees, depth, rate, ridge
         self._fitted: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> BoostedTrees:
         cuts = [np.unique(np.quantile(column, np.linspace(0, 1, BINS)[1:-1])) for column in x.T]
-        binned = np.stack([np.searchsorted(c, column, side="left") for c, column in zip(cuts, x.T)], axis=1)
+        binned = np.stack([np.searchsorted(c, column, side="left") for c, column in zip(cuts, x.T)])
         score = np.zeros(len(y))
         for _ in range(self.trees):
             p = 1 / (1 + np.exp(-score))
@@ -28,15 +28,15 @@ class BoostedTrees:
     def _grow(self, binned: np.ndarray, cuts: list[np.ndarray], gradient: np.ndarray, weight: np.ndarray) -> tuple:
         inner = 2**self.depth - 1
         features, limits = np.zeros(inner, int), np.full(inner, np.inf)
-        node = np.zeros(len(binned), int)
+        node = np.zeros(binned.shape[1], int)
         for at in range(inner):
             rows = np.flatnonzero(node == at)
-            split = self._best_split(binned[rows], gradient[rows], weight[rows]) if len(rows) else None
+            split = self._best_split(binned[:, rows], gradient[rows], weight[rows]) if len(rows) else None
             right = np.zeros(len(rows), int)
             if split:
                 feature, last = split
                 features[at], limits[at] = feature, cuts[feature][last]
-                right = (binned[rows, feature] > last).astype(int)
+                right = (binned[feature, rows] > last).astype(int)
             node[rows] = 2 * at + 1 + right
         leaf = node - inner
         values = np.bincount(leaf, gradient, inner + 1) / (np.bincount(leaf, weight, inner + 1) + self.ridge)
@@ -45,13 +45,14 @@ class BoostedTrees:
     def _best_split(self, binned: np.ndarray, gradient: np.ndarray, weight: np.ndarray) -> tuple[int, int] | None:
         """Feature and last bin on the left that reduce the loss most."""
         best, split = 1e-6, None
-        whole = gradient.sum() ** 2 / (weight.sum() + self.ridge)
-        for feature in range(binned.shape[1]):
-            g = np.cumsum(np.bincount(binned[:, feature], gradient, BINS))[:-1]
-            w = np.cumsum(np.bincount(binned[:, feature], weight, BINS))[:-1]
-            gain = g**2 / (w + self.ridge) + (gradient.sum() - g) ** 2 / (weight.sum() - w + self.ridge) - whole
+        total, whole_weight = gradient.sum(), weight.sum()
+        whole = total**2 / (whole_weight + self.ridge)
+        for feature, column in enumerate(binned):
+            g = np.cumsum(np.bincount(column, gradient, BINS))[:-1]
+            w = np.cumsum(np.bincount(column, weight, BINS))[:-1]
+            gain = g**2 / (w + self.ridge) + (total - g) ** 2 / (whole_weight - w + self.ridge) - whole
             # The last bin in use leaves nothing on the right.
-            gain = gain[: binned[:, feature].max()]
+            gain = gain[: column.max()]
             if len(gain) and gain.max() > best:
                 best, split = gain.max(), (feature, int(gain.argmax()))
         return split

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from hostlens.llm.boosted_trees import BoostedTrees
 from hostlens.llm.common import read_corpus
 from hostlens.llm.page_layouts import MAIN_LETTER, example_pages
-from hostlens.llm.page_tree import Forest, PageTree, node_features, read_page
+from hostlens.llm.page_tree import HEADINGS, Forest, PageTree, node_features, read_page
 
-EXAMPLE_PAGES = 1_500
+EXAMPLE_PAGES = 2500
 _PAGES_AT_ONCE = 500
 
 
@@ -48,10 +48,26 @@ def choose_nodes(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
     return chosen
 
 
+def raise_headings(trees: list[PageTree], forest: Forest, log_odds: np.ndarray) -> np.ndarray:
+    """A heading is at least as likely as the likeliest paragraph beside it."""
+    tags = np.array([tag for t in trees for tag in t.tag])
+    leaf = np.array([text is not None for text in forest.text])
+    paragraphs = np.flatnonzero(np.isin(tags, ["p", "blockquote", "pre"]) & ~leaf)
+    beside = np.full(len(tags), -np.inf)
+    np.maximum.at(beside, forest.parent[paragraphs], log_odds[paragraphs])
+    headings = np.flatnonzero(np.isin(tags, HEADINGS) & ~leaf)
+    raised = log_odds.copy()
+    raised[headings] = np.maximum(log_odds[headings], beside[forest.parent[headings]])
+    texts = np.flatnonzero(np.isin(tags, HEADINGS) & leaf)
+    raised[texts] = np.maximum(log_odds[texts], raised[forest.parent[texts]])
+    return raised
+
+
 def main_texts(extractor: BoostedTrees, trees: list[PageTree]) -> list[str]:
     """The kept text blocks of each page, one to a line."""
     forest = Forest(trees)
-    chosen = choose_nodes(forest, extractor.log_odds(node_features(trees, forest)))
+    log_odds = extractor.log_odds(node_features(trees, forest))
+    chosen = choose_nodes(forest, raise_headings(trees, forest, log_odds))
     blocks: list[list[str]] = [[] for _ in trees]
     for i in np.flatnonzero(chosen):
         if forest.text[i] is not None:

@@ -62,6 +62,9 @@ class _Page:
 
     def article(self) -> str:
         title = f"<{(h := self.r.choice(['h1', 'h1', 'h2']))}>{self.words(MAIN_LETTER, 1, 14)}</{h}>" if self.r.random() < 0.9 else ""
+        kind = self.r.random()
+        if kind < 0.35 and self.r.random() < 0.3:
+            title = f"<header>{title}</header>"
         blocks = []
         for _ in range(self.r.choice([1, 1, 2, 3, 5, 8, 13, 30])):
             text = self.words(MAIN_LETTER, 1, self.r.choice([3, 20, 120, 300]))
@@ -72,15 +75,27 @@ class _Page:
             at = len(blocks) if extra == self.comments else self.r.randint(0, len(blocks))
             blocks.insert(at, extra())
         inner = title + "".join(blocks)
-        if self.r.random() < 0.55:
+        if kind < 0.35:
             return f"<article>{inner}</article>"
+        if kind < 0.6:
+            return inner
+        if kind < 0.7:
+            return f"<div>{inner}</div>"
         return self.wrap(inner, ["div", "div", "section", "main"], ["content", "post", "entry-content", "article-body", "story", "main-text"])
 
     def html(self) -> str:
         before = [f() for f in (self.header, self.menu, self.notice, self.advert, self.sidebar, self.form) if self.r.random() < 0.45]
         after = [f() for f in (self.comments, self.sidebar, self.advert, self.menu, self.notice) if self.r.random() < 0.3]
         self.r.shuffle(before)
-        body = "".join([*before, self.article(), *after, self.footer() if self.r.random() < 0.8 else ""])
+        footer, layout = self.footer() if self.r.random() < 0.8 else "", self.r.random()
+        if layout < 0.15:
+            cells = ["".join(before), self.article(), "".join(after)]
+            rows = "".join(f"<td>{cell}</td>" for cell in cells if cell)
+            body = f"<table><tr>{rows}</tr></table>{footer}"
+        else:
+            body = "".join([*before, self.article(), *after, footer])
+        if self.r.random() < 0.1:
+            body = f'<form action="/" method="post">{body}</form>'
         for _ in range(self.r.choice([0, 0, 1, 2])):
             body = f'<div class="{self.r.choice(["wrapper", "container", "page", "row"])}">{body}</div>'
         return f"<html><head><title>t</title></head><body>{body}</body></html>"

@@ -21,6 +21,7 @@ _FOREIGN = {"svg", "math"}
 _VOID = set("hr br img input meta link area base col embed source track wbr".split())
 # An open element of the first kind ends where one of the second begins.
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
+HEADINGS = ["h1", "h2", "h3", "h4", "h5", "h6"]
 _LISTS = {"ul", "ol", "dl", "table", "menu"}
 
 # Words in element names, classes, ids and roles that speak for and against main text.
@@ -34,7 +35,8 @@ OTHER_NAMES = set(
 
 FEATURES = (
     "leaf depth main_names other_names main_above other_above chars link_density parent_share page_share leaves "
-    "chars_per_leaf marks list_share heading position siblings parent_links paragraphs"
+    "chars_per_leaf marks list_share heading position siblings parent_links paragraphs region_above "
+    "parent_chars parent_paragraphs parent_chars_per_leaf"
 ).split()
 
 
@@ -145,10 +147,13 @@ class _Reader:
                     break
                 if inner in _LISTS or tag not in _CLOSED_BY:
                     break
-            words = [tag]
-            for name, value in attrs:
-                if value and name in ("class", "id", "role"):
-                    words += re.findall("[a-z]+", value.lower())
+            words = []
+            # The names of a whole page tell of its looks, not of its text.
+            if tag not in ("html", "body"):
+                words = [tag]
+                for name, value in attrs:
+                    if value and name in ("class", "id", "role"):
+                        words += re.findall("[a-z]+", value.lower())
             node = self.tree.add(self.open[-1], tag, (len(MAIN_NAMES.intersection(words)), len(OTHER_NAMES.intersection(words))))
             if tag not in _VOID:
                 self.open.append(node)
@@ -213,6 +218,13 @@ class Forest:
             np.add.at(total, self.parent[level], total[level])
         return total
 
+    def nearest(self, own: np.ndarray) -> np.ndarray:
+        """The value of the closest node at or above each node that has one other than 0."""
+        found = own.astype(float)
+        for level in self.levels[1:]:
+            found[level] = np.where(found[level] == 0, found[self.parent[level]], found[level])
+        return found
+
     def sum_down(self, own: np.ndarray) -> np.ndarray:
         """The values of all nodes above each node."""
         total = np.zeros(len(own))
@@ -235,6 +247,12 @@ def node_features(trees: list[PageTree], forest: Forest) -> np.ndarray:
     order = np.cumsum(leaf) - leaf
     root = forest.first[forest.page]
     children = np.bincount(up, minlength=len(leaf))
+    # An element around most of the page is no part of it beside the article, whatever its name.
+    names[chars > 0.7 * chars[root], 1] = 0
+    paragraphs = forest.sum_up(leaf & np.isin(tags, ["p", "blockquote", "pre"])) / np.maximum(leaves, 1)
+    chars_per_leaf = np.log1p(chars / np.maximum(leaves, 1))
+    # A text's neighbours are those of its element.
+    around = np.where(leaf, up[up], up)
     columns = {
         "leaf": leaf,
         "depth": forest.sum_down(np.ones(len(leaf))),
@@ -247,13 +265,17 @@ def node_features(trees: list[PageTree], forest: Forest) -> np.ndarray:
         "parent_share": chars / np.maximum(chars[up], 1),
         "page_share": chars / np.maximum(chars[root], 1),
         "leaves": np.log1p(leaves),
-        "chars_per_leaf": np.log1p(chars / np.maximum(leaves, 1)),
+        "chars_per_leaf": chars_per_leaf,
         "marks": marks / np.maximum(chars, 1),
         "list_share": forest.sum_up(leaf & np.isin(tags, ["li", "dt", "dd", "td", "th"])) / np.maximum(leaves, 1),
-        "heading": np.isin(tags, ["h1", "h2", "h3", "h4", "h5", "h6"]),
+        "heading": np.isin(tags, HEADINGS),
         "position": (order - order[root]) / np.maximum(leaves[root], 1),
         "siblings": np.log1p(children[up]),
         "parent_links": density[up],
-        "paragraphs": forest.sum_up(leaf & np.isin(tags, ["p", "blockquote", "pre"])) / np.maximum(leaves, 1),
+        "region_above": forest.nearest(np.sign(names[:, 0] - names[:, 1])),
+        "paragraphs": paragraphs,
+        "parent_chars": np.log1p(chars[around]),
+        "parent_paragraphs": paragraphs[around],
+        "parent_chars_per_leaf": chars_per_leaf[around],
     }
     return np.stack([columns[name].astype(float) for name in FEATURES], axis=1)

@@ -1,8 +1,15 @@
 from __future__ import annotations
 
-from hostlens.llm.main_text import extract_main_text, main_texts, train_extractor
+from itertools import product
+
+import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from hostlens.llm.main_text import choose_nodes, extract_main_text, main_texts, train_extractor
 from hostlens.llm.page_layouts import MAIN_LETTER, _Page
-from hostlens.llm.page_tree import read_page
+from hostlens.llm.page_tree import Forest, PageTree, read_page
 
 STORY = [f"Paragraph {i} of the made-up story goes on, and on, with many words about nothing in particular." for i in range(6)]
 
@@ -37,7 +44,7 @@ def test_layouts_not_trained_on():
     trees = [read_page(_Page(seed).html()) for seed in range(10**6, 10**6 + 300)]
     texts = main_texts(train_extractor(), trees)
     right = sum(text == "\n".join(b for b in t.text if b and MAIN_LETTER in b) for text, t in zip(texts, trees))
-    assert right >= 0.8 * len(trees)
+    assert right >= 0.85 * len(trees)
 
 
 def test_broken_and_deep_pages():
@@ -59,3 +66,43 @@ def test_unclosed_elements_hide_no_text():
         assert texts(f'<p>one <{tag} class="x"/>two</p><p>three</p>') == ["one two", "three"], tag
     assert texts("<p><svg/>one<svg><text>unseen</text></svg></p>") == ["one"]
     assert texts("<button>a<p>one</p><button>b</button>") == ["one"]
+
+
+@pytest.mark.parametrize("blocks", [5, 12])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<body class="single has-sidebar menu-open">{nav}<div class="content">{story}</div>{footer}</body>',
+        '<body class="header-fixed footer-dark cookie-notice-set">{nav}<article>{story}</article>{footer}</body>',
+        '<body><form action="/" method="post">{nav}<div class="content">{story}</div>{footer}</form></body>',
+        '<body>{nav}<table><tr><td><ul><li><a href="/">One</a></li><li><a href="/">Two</a></li></ul></td><td>{story}</td></tr></table>{footer}</body>',
+        "<body><table><tr><td>{story}</td></tr></table></body>",
+        "<body>{nav}{story}{footer}</body>",
+        "<body>{story}</body>",
+        "<body>{nav}<div>{story}</div>{footer}</body>",
+        "<body>{nav}<article><header>{title}</header>{text}</article>{footer}</body>",
+    ],
+)
+def test_ordinary_layouts_keep_the_whole_article(layout, blocks):
+    paragraphs = [f"Paragraph {i} of the made-up story goes on, and on, with many words about nothing in particular." for i in range(blocks)]
+    title, text = "<h1>The title of it</h1>", "".join(f"<p>{p}</p>" for p in paragraphs)
+    nav = '<nav><ul><li><a href="/">Home</a></li><li><a href="/">News</a></li></ul></nav>'
+    html = layout.format(nav=nav, title=title, text=text, story=title + text, footer="<footer>&copy; Somebody</footer>")
+    assert main_texts(train_extractor(), [read_page(f"<html>{html}</html>")]) == ["\n".join(["The title of it", *paragraphs])]
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 5), st.floats(-4, 4)), min_size=1, max_size=8))
+def test_no_consistent_choice_is_likelier(nodes):
+    """Against all choices in which nothing below a rejected node is kept."""
+    tree = PageTree()
+    for at, (above, _) in enumerate(nodes):
+        tree.add(min(above, at - 1), "div")
+    odds = np.array([value for _, value in nodes])
+
+    def likelihood(kept):
+        return sum(-np.logaddexp(0, -o) if k else -np.logaddexp(0, o) for k, o in zip(kept, odds))
+
+    consistent = [kept for kept in product([False, True], repeat=len(nodes)) if all(not k or p < 0 or kept[p] for k, p in zip(kept, tree.parent))]
+    assert likelihood(choose_nodes(Forest([tree]), odds)) == pytest.approx(max(map(likelihood, consistent)))
+    assert tuple(choose_nodes(Forest([tree]), odds)) in consistent
