@@ -247,8 +247,8 @@ def node_features(trees: list[PageTree], forest: Forest) -> np.ndarray:
     order = np.cumsum(leaf) - leaf
     root = forest.first[forest.page]
     children = np.bincount(up, minlength=len(leaf))
-    # An element around most of the page is no part of it beside the article, whatever its name.
-    names[chars > 0.7 * chars[root], 1] = 0
+    # An element around most of the page is no part beside the article, whatever its class, unless its tag says so.
+    names[(chars > 0.7 * chars[root]) & ~np.isin(tags, ["nav", "header", "footer", "aside"]), 1] = 0
     paragraphs = forest.sum_up(leaf & np.isin(tags, ["p", "blockquote", "pre"])) / np.maximum(leaves, 1)
     chars_per_leaf = np.log1p(chars / np.maximum(leaves, 1))
     # A text's neighbours are those of its element.

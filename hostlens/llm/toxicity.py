@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.llm.common import in_bucket, read_corpus
+from hostlens.llm.common import in_bucket, materialize, read_corpus
 
 SAMPLE_ROWS = 20_000
 THRESHOLD = 0.3
@@ -32,7 +32,6 @@ MIN_PURITY = 0.85
 MIN_STEM = 4
 # A clean document with a term outweighs this many places where toxic documents have it.
 CLEAN_WEIGHT = 5
-MAX_CANDIDATES = 50_000
 # Terms shorter than this must be met exactly.
 MISSPELLED_FROM = 5
 QUOTE_WINDOW = 80
@@ -180,10 +179,14 @@ class ToxicityModel:
         near = {w: known[w] for w in words if known[w]}
         exact = {w: [term] for w, (edits, term) in near.items() if not edits and self.terms[term]}
         crowded = crowded_terms(text, lambda w: exact.get(w, ())) if exact else ()
+        # One pass over the text finds where a word near a term stands outside quotation marks.
+        unquoted = set()
+        for m in _WORD.finditer(text) if near else ():
+            if m.group() in near and m.group() not in unquoted and not is_quoted(text, *m.span()):
+                unquoted.add(m.group())
         kinds: dict[str, str] = {}
         for w, (edits, term) in near.items():
-            places = re.finditer(rf"\b{re.escape(w)}\b", text)
-            if all(is_quoted(text, *m.span()) for m in places):
+            if w not in unquoted:
                 kind = "quoted"
             elif self.terms[term]:
                 kind = "exact" if term in crowded and not edits else "lone"
@@ -248,12 +251,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     # The sample's ids are few by construction, so the documents need not move.
     sample = F.broadcast(usable.orderBy(F.xxhash64("label_id"), "label_id").limit(sample_rows))
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(sample, F.col("doc_id") == F.col("label_id")).select("text", "toxic")
-    totals = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    # Copies count once; if any is toxic, the text is.
+    different = materialize(texts.groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled-texts")
+    totals = {r["toxic"]: r["count"] for r in different.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic:
         return ToxicityModel({})
 
-    clean_counts = {(r["term"], r["crowds"]): r["clean"] for r in _telling_terms(texts, toxic, clean)}
+    clean_counts = {(r["term"], r["crowds"]): r["clean"] for r in _telling_terms(different, toxic, clean)}
     known = texts.sparkSession.sparkContext.broadcast({term for term, _ in clean_counts})
 
     def places(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -262,14 +267,18 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
             found = {(a, b) for w in words for a, b in zip(w, w[1:]) if not known.value.isdisjoint(word_and_stems(b))}
             yield pd.DataFrame(sorted(found), columns=["before", "word"], dtype=str)
 
-    found = texts.where("toxic = 1").select("text").mapInPandas(places, "before string, word string").collect()
+    found = different.where("toxic = 1").select("text").mapInPandas(places, "before string, word string").collect()
     model = ToxicityModel(choose_terms(((r["before"], r["word"]) for r in found), clean_counts))
     _learn_rates(model, texts)
     return model
 
 
 def _telling_terms(texts: DataFrame, toxic: int, clean: int) -> list:
-    """Words and stems that occur, or crowd, far more often in toxic documents."""
+    """Words and stems that occur, or crowd, far more often in toxic documents.
+
+    `texts` are different from each other, so that copies of one toxic text do
+    not make terms of its words. The sample bounds how many there can be.
+    """
 
     def counts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -289,7 +298,7 @@ def _telling_terms(texts: DataFrame, toxic: int, clean: int) -> list:
     lift = ((F.col("toxic") + 0.5) / (toxic + 1)) / ((F.col("clean") + 0.5) / (clean + 1))
     purity = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     telling = n.where((F.col("toxic") >= support) & (lift >= MIN_LIFT) & (purity >= MIN_PURITY))
-    return telling.orderBy(F.desc("toxic"), "term", "crowds").limit(MAX_CANDIDATES).collect()
+    return telling.collect()
 
 
 def _learn_rates(model: ToxicityModel, texts: DataFrame) -> None:
@@ -339,7 +348,11 @@ def toxicity_score(model: ToxicityModel, text: str = "text"):
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below the threshold, columns unchanged."""
+    """The documents that score below the threshold, columns unchanged.
+
+    Documents with a null text or id are scored like others: an empty text has
+    the base rate and stays. Without labels all documents stay.
+    """
     return docs.where(toxicity_score(learn_toxicity(docs, labels)) < threshold)
 
 
