@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     seen = _fingerprint(edges)
     while seen[0]:
-        edges = materialize(_to_smaller(_to_larger(edges)), "links")
+        edges = materialize(_to_smaller(materialize(_to_larger(edges), "links")), "links")
         now = _fingerprint(edges)
         if now == seen:
             break
@@ -42,15 +42,20 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), checksum).first())
 
 
+def _written(least: DataFrame) -> DataFrame:
+    """Written out, so that the join with it can split the partition of a node that very many links share."""
+    return materialize(least, "least-neighbours")
+
+
 def _to_larger(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of its neighbours and itself."""
     both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(edges.select("lo", "hi"))
-    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    least = _written(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     return both.where(F.col("v") > F.col("u")).join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
 
 
 def _to_smaller(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    least = _written(edges.groupBy("hi").agg(F.min("lo").alias("m")))
     moved = edges.join(least, "hi").where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     return moved.union(least.select("hi", F.col("m").alias("lo"))).distinct()

@@ -6,7 +6,7 @@ once; everything between works on hashes, ids and positions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hostlens.llm.common import ASCII_SPACE, ascii_lower, materialize, read_corpus, recount_chars
@@ -22,11 +22,12 @@ def split_lines(text: Column) -> Column:
 
 
 def line_occurrences(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Hashed keys of all lines long enough to count, in key order.
+    """Hashed keys of all lines long enough to count, in key order; `first` marks the first of each document.
 
     Range-partitioned by key and document and sorted by key, document and
     position, so that equal lines lie together and a line that half the corpus
-    shares still spreads over many partitions. 96 bits identify a key.
+    shares still spreads over many partitions. First occurrences are found while
+    the sorted rows stream by. 96 bits identify a key.
     """
     lines = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(split_lines(F.col("text"))).alias("pos", "line"))
     keys = lines.select("doc_id", "pos", ascii_lower(F.btrim("line", F.lit(ASCII_SPACE))).alias("key"))
@@ -35,7 +36,10 @@ def line_occurrences(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     )
     # Finding the ranges takes a pass of its own, which should not read the texts again.
     hashed = materialize(hashed, "line-hashes")
-    return hashed.repartitionByRange("h1", "h2", "doc_id").sortWithinPartitions("h1", "h2", "doc_id", "pos")
+    ordered = hashed.repartitionByRange("h1", "h2", "doc_id").sortWithinPartitions("h1", "h2", "doc_id", "pos")
+    # The ranges and their order serve this window as they are.
+    same_line = Window.partitionBy("h1", "h2", "doc_id").orderBy("pos")
+    return ordered.withColumn("first", F.lag("pos").over(same_line).isNull())
 
 
 def dropped_line_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -46,8 +50,7 @@ def dropped_line_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_docume
     """
     occurrences = materialize(line_occurrences(docs, min_chars), "line-keys")
     # The first occurrence in each document stands for all its copies there.
-    holders = occurrences.groupBy("h1", "h2", "doc_id").agg(F.min("pos").alias("pos"))
-    shared = holders.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
+    shared = occurrences.where("first").groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
     # Written out, so that the join below can split the partition of a very common line.
     shared = materialize(shared.where(F.col("documents") >= min_documents), "shared-lines")
     dropped = occurrences.join(shared, ["h1", "h2"]).where(F.col("doc_id") != F.col("keeper"))
