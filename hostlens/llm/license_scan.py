@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.llm.common import read_corpus
+from hostlens.llm.common import materialize, read_corpus
 from hostlens.llm.license_texts import NOTICES, full_texts
 
 # Variant spellings and the form that stands for both.
@@ -85,6 +85,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
         .select("license_id", digest(F.col("canonical")).alias("digest"))
         .distinct()
     )
+    # Read back, Spark knows how small the catalogue is and need not move the lines of all documents.
+    known = materialize(known, "known-licenses")
     lines = docs.where(F.col("text").isNotNull()).select("doc_id", canonical_lines(F.col("text")).alias("lines"))
     whole = F.array(canonical_text(F.col("lines")))
     texts = lines.select("doc_id", F.posexplode(F.concat(whole, F.when(F.size("lines") > 1, F.col("lines")).otherwise(F.array()))))

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from hostlens.llm.decontaminate import benchmark_passages, character_masks, drop_contaminated, least_distance
+from hostlens.llm.decontaminate import EDIT_RATE, benchmark_passages, character_masks, drop_contaminated, least_distance, normalized
 
 ITEM = "the made-up question asks how many boats cross the wide river before noon on sunday"
 
@@ -51,3 +51,27 @@ def test_short_items_count_word_for_word(spark):
     df = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
     assert {(x["doc_id"], x["item_id"], x["distance"]) for x in benchmark_passages(df, items).collect()} == {(1, 1, 0), (1, 3, 0), (2, 2, 0)}
     assert {x["doc_id"] for x in drop_contaminated(df, items).collect()} == {3, 4}
+
+
+def test_search_matches_all_pairs(spark):
+    """Items hidden in random texts with random edits, against the edit distance of every item to every text."""
+    r = random.Random(8)
+    words = ["".join(r.choices("abcdefgh", k=r.randint(2, 7))) for _ in range(60)]
+    items = {i: " ".join(r.choices(words, k=r.randint(9, 16))) for i in range(12)}
+    docs = {}
+    for i in range(80):
+        passage = list(items[i % 12])
+        for _ in range(r.randint(0, 8)):
+            at = r.randrange(len(passage))
+            passage[at : at + r.randint(0, 1)] = r.choice(["", "x", "y z"[r.randint(0, 2)]])
+        docs[i] = " ".join(r.choices(words, k=r.randint(0, 20))) + " " + "".join(passage) + " " + " ".join(r.choices(words, k=5))
+    want = {}
+    for i, text in docs.items():
+        for item_id, item in items.items():
+            distance = nearest_stretch(normalized(item), normalized(text))
+            if distance <= int(EDIT_RATE * len(normalized(item))):
+                want[i, item_id] = distance
+    texts = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    got = {(x["doc_id"], x["item_id"]): x["distance"] for x in benchmark_passages(texts, benchmark).collect()}
+    assert got == want and 20 < len(want) < 80

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import random
+import re
 from importlib import resources
 
-from hostlens.llm.license_scan import known_licenses, scan_licenses
+from hostlens.llm.license_scan import SPELLINGS, known_licenses, scan_licenses
 from hostlens.llm.license_texts import NOTICES, TEXTS
 
 
@@ -40,3 +42,38 @@ def test_odd_documents(spark, odd_docs, no_docs):
     catalogue = spark.createDataFrame([("a", None), ("b", ""), ("c", "body NUMBER 7, of this set")], "license_id string, text string")
     assert [tuple(x) for x in scan_licenses(odd_docs, catalogue).collect()] == [(7, "c", 1)]
     assert scan_licenses(no_docs, catalogue).count() == 0 and scan_licenses(odd_docs, catalogue.limit(0)).count() == 0
+
+
+def plain(text: str) -> str:
+    """The canonical form, spelled out: words in lower case and one spelling, without lines that name an owner."""
+    lines = []
+    for line in text.split("\n"):
+        words = " ".join(re.sub(r"[^\w]|_", " ", line.lower().replace("©", " copyright ")).split())
+        for variant, form in SPELLINGS.items():
+            words = re.sub(rf"\b{variant}\b", form, words)
+        owner = re.match(r"(copyright|c|all rights reserved)\b", words) and (words in OWNERS or re.search(r"\b(19|20)\d\d\b|\bby\b", words))
+        lines.append("" if owner else words)
+    return " ".join(filter(None, lines))
+
+
+OWNERS = {"copyright", "c", "all rights reserved"}
+
+
+def test_matches_a_comparison_of_all_texts(spark):
+    """Random lines, some of them dressed catalogue texts, each compared with every catalogue text."""
+    r = random.Random(6)
+    words = ["Licence", "license", "free", "use", "v", "version", "2", "fulfil", "the", "copy"]
+    catalogue = [(f"L{i}", "\n".join(" ".join(r.choices(words, k=r.randint(1, 4))) for _ in range(r.choice([1, 1, 2])))) for i in range(40)]
+    docs = []
+    for i in range(120):
+        lines = [" ".join(r.choices(words, k=r.randint(1, 4))).upper() for _ in range(r.randint(0, 3))]
+        if i % 3 == 0:
+            lines = ["(c) 2020 Made Up Author", *r.choice(catalogue)[1].replace(" ", " - ").split("\n")]
+        docs.append((i, "\n".join(lines)))
+    want = []
+    for i, text in docs:
+        parts = [(-1, text), *(enumerate(text.split("\n")) if "\n" in text else ())]
+        want += {(i, name, at) for at, part in parts for name, known in catalogue if plain(part) and plain(part) == plain(known)}
+    got = scan_licenses(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(catalogue, "license_id string, text string"))
+    assert sorted(tuple(x) for x in got.select("doc_id", "license_id", "line").collect()) == sorted(want)
+    assert len(want) > 40
