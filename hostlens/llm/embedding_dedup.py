@@ -20,7 +20,8 @@ MAX_CELLS = 2_048
 # Larger cells are compared in blocks of this many vectors.
 BLOCK_ROWS = 2_048
 
-_ASSIGNED = "node long, copies long, size int, embedding array<double>, home int, visits array<int>"
+# Unit vectors travel as the bytes of their doubles, which takes no work for each component.
+_ASSIGNED = "node long, copies long, size int, unit binary, home int, visits array<int>"
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -89,25 +90,31 @@ def assign_cells(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS, min_cosine:
                 units = unit_rows(_padded(batch["embedding"], width))
                 home, visited = visited_cells(units, centres.value, min_cosine)
                 yield batch.assign(
-                    size=batch["embedding"].map(len), embedding=list(units), home=home, visits=[np.flatnonzero(v) for v in visited]
-                )[["node", "copies", "size", "embedding", "home", "visits"]]
+                    size=batch["embedding"].map(len), unit=[u.tobytes() for u in units], home=home, visits=[np.flatnonzero(v) for v in visited]
+                )[["node", "copies", "size", "unit", "home", "visits"]]
 
     return vectors.select("node", "copies", "embedding").mapInPandas(assigned, _ASSIGNED)
 
 
+def _matrix(units: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(units)).reshape(len(units), -1)
+
+
 def linked_pairs(residents: pd.DataFrame, guests: pd.DataFrame, cell: int, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the linked pairs of residents and guests that this cell counts.
 
     Two vectors of different cells can meet in both. The cell with the smaller
     number counts them, or else the only one where they meet.
     """
-    linked = np.stack(residents["embedding"]) @ np.stack(guests["embedding"]).T >= min_cosine
+    linked = _matrix(residents["unit"]) @ _matrix(guests["unit"]).T >= min_cosine
     a, b = np.nonzero(linked & np.equal.outer(residents["size"].to_numpy(), guests["size"].to_numpy()))
-    visits = np.zeros((len(residents), MAX_CELLS), bool)
-    for row, cells in zip(visits, residents["visits"]):
-        row[cells] = True
     home, first, second = guests["home"].to_numpy()[b], residents["node"].to_numpy()[a], guests["node"].to_numpy()[b]
-    counts = np.where(home == cell, first < second, (home > cell) | ~visits[a, home])
+    # Only residents with a link need their visits looked up.
+    linking, at = np.unique(a, return_inverse=True)
+    visits = np.zeros((len(linking), MAX_CELLS), bool)
+    for row, cells in zip(visits, residents["visits"].iloc[linking]):
+        row[cells] = True
+    counts = np.where(home == cell, first < second, (home > cell) | ~visits[at, home])
     return a[counts], b[counts]
 
 
@@ -134,7 +141,7 @@ def compare_cells(assigned: DataFrame, min_cosine: float = MIN_COSINE) -> DataFr
     A cell with more than BLOCK_ROWS vectors on a side is dealt out as blocks,
     each pair of blocks a group of its own. Returns `node`, `links`, `reaches`.
     """
-    guests = assigned.withColumn("cell", F.explode("visits"))
+    guests = assigned.withColumn("cell", F.explode("visits")).drop("visits")
     blocks = guests.groupBy("cell").agg(
         F.ceil(F.count_if(F.col("home") == F.col("cell")) / BLOCK_ROWS).cast("int").alias("resident_blocks"),
         F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("guest_blocks"),
@@ -148,7 +155,7 @@ def compare_cells(assigned: DataFrame, min_cosine: float = MIN_COSINE) -> DataFr
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks").cast("long") - 1))
         placed = spread.withColumn(own, F.pmod(F.xxhash64("node"), F.col(f"{own}_blocks"))).withColumn(other, every)
         # Fresh column identities let two frames of one origin be grouped together.
-        return placed.select(*(F.col(c).alias(c) for c in [*keys, *assigned.columns]))
+        return placed.select(*(F.col(c).alias(c) for c in [*keys, *rows.drop("cell").columns]))
 
     residents = dealt(assigned.withColumn("cell", F.col("home")), "resident", "guest")
     return (
