@@ -32,6 +32,8 @@ MIN_PURITY = 0.85
 MIN_STEM = 4
 # A clean document with a term outweighs this many places where toxic documents have it.
 CLEAN_WEIGHT = 5
+# Documents whose terms a task counts up before it hands them on, which bounds its memory.
+COUNTED_AT_ONCE = 250
 # Terms shorter than this must be met exactly.
 MISSPELLED_FROM = 5
 QUOTE_WINDOW = 80
@@ -46,7 +48,7 @@ _EXPECTED = {"exact": 0.95, "misspelled": 0.4, "lone": 0.2, "quoted": 0.2}
 _EXPECTED_WEIGHT = 2.0
 
 
-@lru_cache(maxsize=100_000)
+@lru_cache(maxsize=20_000)
 def word_and_stems(word: str) -> frozenset[str]:
     """A word, and its beginnings written as `stem*`."""
     return frozenset({word, *(f"{word[:n]}*" for n in range(MIN_STEM, len(word)))})
@@ -281,7 +283,7 @@ def _telling_terms(texts: DataFrame, toxic: int, clean: int) -> list:
     """
 
     def counts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (b.iloc[at : at + COUNTED_AT_ONCE] for b in batches for at in range(0, len(b), COUNTED_AT_ONCE)):
             found = {0: Counter(), 1: Counter()}
             for text, label in zip(batch["text"], batch["toxic"]):
                 text, counter = text.lower(), found[int(label == 1)]
