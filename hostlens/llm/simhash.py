@@ -89,7 +89,9 @@ def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
     near = prints.select("fingerprint", "node", F.explode(variants).alias("v")).select(
         F.col("fingerprint").bitwiseAND(F.col("v.seen")).bitwiseXOR(F.col("v.flip")).alias("variant"), "fingerprint", "node"
     )
-    x, y = near.alias("x"), near.alias("y")
+    # Spark sizes this join by the fingerprints before their variants, over a
+    # hundred times too small, and would otherwise gather one side on the driver.
+    x, y = near.hint("merge").alias("x"), near.alias("y")
     fx, fy = F.col("x.fingerprint"), F.col("y.fingerprint")
     meets = (
         (F.col("x.variant") == F.col("y.variant"))

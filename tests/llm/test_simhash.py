@@ -5,7 +5,9 @@ import re
 from itertools import combinations
 
 import xxhash
+from pyspark.sql import functions as F
 
+from hostlens.llm.common import materialize
 from hostlens.llm.simhash import close_pairs, fingerprint, keep_one_of_each_group, near_duplicates
 from test_components import reachable
 
@@ -38,6 +40,13 @@ def test_all_close_pairs_are_found(spark):
         assert set(got) == want and len(got) == len(want)
 
 
+def test_variants_are_never_broadcast(spark, capsys):
+    df = spark.range(100).select(F.xxhash64("id").alias("fingerprint"), F.col("id").alias("node"))
+    close_pairs(materialize(df, "fingerprints")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_groups_and_survivors(spark, odd_docs, no_docs):
     words = [f"w{i}" for i in range(400)]
     copies = {20: words, 21: words, 22: words[:-1] + ["other"], 23: [f"v{i}" for i in range(300)], 24: []}
