@@ -38,3 +38,13 @@ def test_named_metric_equals_attach_labels_job(spark, data_dir):
     a = jobs.memory_used_bytes_job(spark, root).select("eval_ts", F.to_json("labels").alias("l"), "value")
     b = jobs.attach_labels_job(spark, root).select("eval_ts", F.to_json("labels").alias("l"), "value")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_gauges_are_reduced_before_they_are_copied_to_ticks(spark, data_dir, capsys):
+    """Overlapping windows would put several copies of every sample into the first sort."""
+    root = os.path.join(data_dir, "sf0.001")
+    for job in (jobs.memory_used_bytes_job,):
+        job(spark, root).explain()
+        plan = capsys.readouterr().out
+        assert "Expand" not in plan
+        assert plan.index("explode(") < plan.index("Exchange hashpartitioning(metric")
