@@ -43,7 +43,7 @@ def test_named_metric_equals_attach_labels_job(spark, data_dir):
 def test_gauges_are_reduced_before_they_are_copied_to_ticks(spark, data_dir, capsys):
     """Overlapping windows would put several copies of every sample into the first sort."""
     root = os.path.join(data_dir, "sf0.001")
-    for job in (jobs.memory_used_percent_job, jobs.memory_used_bytes_job):
+    for job in (jobs.memory_used_percent_job, jobs.memory_used_bytes_job, jobs.attach_labels_job):
         job(spark, root).explain()
         plan = capsys.readouterr().out
         assert "Expand" not in plan
