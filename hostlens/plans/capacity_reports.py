@@ -31,9 +31,14 @@ def cpu_time_by_mode(samples: DataFrame, job: str = "prometheus") -> DataFrame:
     smaller one is a correction and adds nothing.
     """
     cpu = select_series(samples, CPU_METRIC, job=job).where(is_finite("value"))
-    # One shuffle by series serves both the aggregate and the window.
-    series = cpu.select(series_key("labels").alias("series"), "ts", "value").repartition("series")
-    single = series.groupBy("series", "ts").agg(F.max("value").alias("value"))
+    # One shuffle and one sort serve both windows. Labels repeat so much that they
+    # shrink to little on the way; with a given number of partitions, Spark does
+    # not merge them by that size into a few that need far more memory.
+    partitions = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    series = cpu.select(series_key("labels").alias("series"), "ts", "value").repartition(partitions, "series")
+    following = F.lead("ts").over(Window.partitionBy("series").orderBy("ts", "value"))
+    # Of several values at one time, the greatest counts.
+    single = series.withColumn("following", following).where(F.col("following").isNull() | (F.col("following") > F.col("ts")))
     value, before = F.col("value"), F.col("before")
     rise = F.when(value < before / 2, value).otherwise(F.greatest(value - before, F.lit(0.0)))
     labels = F.map_from_entries("series")

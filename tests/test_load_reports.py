@@ -126,6 +126,21 @@ def test_cpu_time_by_mode(spark, root):
             assert got[host, hour, mode][1] == pytest.approx(seconds / total * 100)
 
 
+def test_cpu_time_is_sorted_once_in_partitions_of_their_own(spark, data_dir, capsys):
+    """Merged partitions would hold rows whose size shows only after the shuffle."""
+    jobs.cpu_time_by_mode_job(spark, os.path.join(data_dir, "sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "REPARTITION_BY_NUM" in plan and plan.count("Sort [series") == 1
+
+
+def test_the_greatest_of_several_values_at_one_time_counts(spark):
+    labels = {"instance": "a:1", "job": "prometheus", "mode": "idle"}
+    values = [(0, 100.0), (1, 10.0), (1, 130.0), (1, 120.0), (2, 140.0), (2, 135.0)]
+    rows = [(CPU_METRIC, labels, START + i * MINUTE, v) for i, v in values]
+    (r,) = cpu_time_by_mode(spark.createDataFrame(rows, SAMPLE_SCHEMA)).collect()
+    assert r["cpu_seconds"] == 30 + 10
+
+
 def test_a_counter_that_falls(spark):
     labels = {"instance": "a:1", "job": "prometheus", "mode": "idle"}
     rows = [(CPU_METRIC, labels, START + i * MINUTE, v) for i, v in enumerate([100.0, 90.0, 95.0, 20.0, math.nan, 25.0])]
